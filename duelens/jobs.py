@@ -77,3 +77,129 @@ def report_for_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpt.report_for_buckets(
         rpt.overdue_by_month_and_amount(mart(spark, data_dir)), ["До 100 000", "До 500 000"]
     )
+
+
+# ----------------------------------------------------------------- dashboard
+
+
+def _dash():
+    from duelens.plans import dashboard
+
+    return dashboard
+
+
+def kpi_overdue_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().kpi_overdue_amount(mart(spark, data_dir))
+
+
+def kpi_loan_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().kpi_loan_amount(mart(spark, data_dir))
+
+
+def kpi_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().kpi_loan_count(mart(spark, data_dir))
+
+
+def kpi_overdue_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().kpi_overdue_loan_count(mart(spark, data_dir))
+
+
+def debtor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _dash().debtor_summary(p.mart(), p.core_borrowers())
+
+
+def top_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_debtors(mart(spark, data_dir), 100)
+
+
+def overdue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().overdue_by_segment(mart(spark, data_dir), 2023)
+
+
+def payment_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().payment_delay_distribution(mart(spark, data_dir))
+
+
+def approx_monthly_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().approx_monthly_loan_count(mart(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().approx_delay_quantiles(mart(spark, data_dir))
+
+
+def overdue_rate_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().overdue_rate_by_trait(mart(spark, data_dir))
+
+
+# ----------------------------------------------------------------- credit
+
+
+def _credit():
+    from duelens.plans import credit
+
+    return credit
+
+
+def client_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().client_age(core_borrowers(spark, data_dir))
+
+
+def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().age_band(core_borrowers(spark, data_dir))
+
+
+def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().risk_score(core_borrowers(spark, data_dir))
+
+
+def high_risk_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().high_risk_clients(core_borrowers(spark, data_dir))
+
+
+def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().loan_terms(portfolio(spark, data_dir).loans.kept)
+
+
+def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _credit().payment_schedule(portfolio(spark, data_dir).loans.kept)
+
+
+def missing_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _credit().missing_instalments(p.loans.kept, p.payments.kept)
+
+
+def overdue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _credit().overdue_as_of(p.loans.kept, p.payments.kept)
+
+
+def loan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _credit().loan_reconciliation(p.loans.kept, p.payments.kept)
+
+
+def overdue_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _credit().overdue_by_risk_band(p.mart(), p.core_borrowers())
+
+
+# ----------------------------------------------------------------- notices
+
+
+def notification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.notices import notification_candidates as run
+    from duelens.sources.tables import read_notices
+
+    p = portfolio(spark, data_dir)
+    return run(p.payments.kept, read_notices(spark, data_dir), p.core_borrowers())
+
+
+def notice_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.notices import notice_effectiveness as run
+    from duelens.sources.tables import read_notices
+
+    p = portfolio(spark, data_dir)
+    return run(read_notices(spark, data_dir), p.payments.kept)
