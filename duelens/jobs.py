@@ -203,3 +203,301 @@ def notice_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p = portfolio(spark, data_dir)
     return run(read_notices(spark, data_dir), p.payments.kept)
+
+
+# ----------------------------------------------------------------- data quality
+
+
+def _checks():
+    from duelens.operators import checks
+
+    return checks
+
+
+def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    d = read_deliveries(spark, data_dir)
+    return {"borrowers": d.borrowers, "credits": d.credits, "repayments": d.repayments}
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().check_not_null(_raw(spark, data_dir))
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().check_domain(read_deliveries(spark, data_dir).borrowers)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().check_unique(_raw(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = read_deliveries(spark, data_dir)
+    return _checks().check_foreign_key(d.borrowers, d.credits, d.repayments)
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().conform_schema(_raw(spark, data_dir))
+
+
+def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _checks().quarantine_bad_records(p.borrowers, p.loans, p.payments)
+
+
+def duplicate_passports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().duplicate_passports(read_deliveries(spark, data_dir).borrowers)
+
+
+def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = read_deliveries(spark, data_dir)
+    from duelens.operators.acceptance import load_portfolio
+
+    p = load_portfolio(d)
+    tables = {"borrowers": d.borrowers, "credits": d.credits, "repayments": d.repayments}
+    return _checks().batch_quality_summary(tables, p.borrowers, p.loans, p.payments)
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = read_deliveries(spark, data_dir)
+    from duelens.operators.acceptance import load_portfolio
+
+    p = load_portfolio(d)
+    return _checks().ignored_corrections(d.credits, d.repayments, p.loans, p.payments)
+
+
+def borrower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().borrower_changes(portfolio(spark, data_dir).borrowers.history)
+
+
+def mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _checks().mart_drift(p.mart(), p.borrowers.history, p.core_borrowers(), p.last_batch)
+
+
+# ----------------------------------------------------------------- warehouse loads
+
+
+def _warehouse(spark: SparkSession):
+    from duelens.session import scratch_path
+    from duelens.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.init_warehouse()
+    return wh
+
+
+_LOADED: dict = {}
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str):
+    """A warehouse in the shared scratch folder with every batch loaded; one
+    per session and data folder, so several reports reuse one load."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _LOADED:
+        wh = _warehouse(spark)
+        rows = wh.load_all(read_deliveries(spark, data_dir))
+        _LOADED[key] = (wh, rows)
+    return _LOADED[key]
+
+
+def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches one at a time (1, 2, ... the last complete one) and report
+    records read, rejected and rows added per batch and entity."""
+    from duelens.warehouse import discover_batches, summary_frame
+
+    d = read_deliveries(spark, data_dir)
+    wh = _warehouse(spark)
+    rows = []
+    for r in discover_batches(d).collect():
+        if not r["complete"]:
+            break
+        rows.extend(wh.load_batch(d, r["batch"]))
+    return summary_frame(spark, rows)
+
+
+def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every pending batch in order; a second run is a no-op."""
+    from duelens.warehouse import summary_frame
+
+    wh, rows = loaded_warehouse(spark, data_dir)
+    return summary_frame(spark, rows)
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a full load right after the core loan write of the middle batch,
+    run it again, and report the row count of each warehouse table."""
+    from duelens.warehouse import discover_batches
+
+    d = read_deliveries(spark, data_dir)
+    batches = [r["batch"] for r in discover_batches(d).collect() if r["complete"]]
+    stop_batch = batches[len(batches) // 2] if batches else None
+    wh = _warehouse(spark)
+    state = {"batch": batches[0] if batches else None}
+
+    class Stop(Exception):
+        pass
+
+    def on_write(table: str) -> None:
+        if table == "load_log":
+            state["batch"] += 1
+        elif table == "core.loans" and state["batch"] == stop_batch:
+            raise Stop()
+
+    try:
+        wh.load_all(d, on_write)
+    except Stop:
+        pass
+    wh.load_all(d)
+    return wh.row_counts()
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch, publish the report view next to the mart, read it back by name."""
+    from duelens.schemas import REPORT_VIEW
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    wh.publish_report()
+    return spark.table(f"{wh.databases['mart']}.{REPORT_VIEW}")
+
+
+def stage_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("staging", "clients").drop("batch")
+
+
+def stage_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.schemas import CREDIT_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("staging", "loans").select("id", *CREDIT_COLUMNS, "file_name", "load_ts")
+
+
+def stage_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.schemas import REPAYMENT_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("staging", "payments").select("id", *REPAYMENT_COLUMNS, "file_name", "load_ts")
+
+
+def discover_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.warehouse import discover_batches as run
+
+    return run(read_deliveries(spark, data_dir))
+
+
+def last_loaded_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest loaded batch, taking every delivered borrower file name as loaded."""
+    from duelens.warehouse import last_loaded_batch as run
+
+    return run(read_deliveries(spark, data_dir).borrowers.select("file_name"))
+
+
+def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of batch 1 with lineage."""
+    from duelens.sources.batches import read_batch_files as run
+
+    return run(read_deliveries(spark, data_dir), 1)
+
+
+# ----------------------------------------------------------------- parts and exports
+
+
+def earliest_loans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The first k loans by start date: the slice the first part is cut from."""
+    from duelens.operators.split import earliest_loans as run
+
+    return run(portfolio(spark, data_dir).loans.kept, k)
+
+
+def split_into_batches(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+    """Cut the accepted portfolio into cumulative parts, write them as record
+    files part_i/{clients,loans,payments}_i.json, and list what each written
+    part holds (read back from the files)."""
+    from pyspark.sql import functions as F
+
+    from duelens.operators.split import split_into_batches as cut
+    from duelens.operators.split import write_parts
+    from duelens.schemas import BORROWERS_RAW, CREDITS_RAW, REPAYMENTS_RAW
+    from duelens.session import scratch_path
+    from duelens.sources.json_records import read_json_records
+
+    p = portfolio(spark, data_dir)
+    frames = cut(p.core_borrowers(), p.loans.kept.drop("batch", "file_name"), p.payments.kept.select(
+        "client_id", "loan_name", "payment_number", "payment_date", "payment_fact_date", "paid_fact_amount"), parts)
+    root = scratch_path(spark, "parts")
+    write_parts(frames, root, parts)
+    keys = {
+        "clients": F.col("passport"),
+        "loans": F.col("loan_name"),
+        "payments": F.concat_ws("#", F.col("loan_name"), F.col("payment_number").cast("string")),
+    }
+    schemas = {"clients": BORROWERS_RAW, "loans": CREDITS_RAW, "payments": REPAYMENTS_RAW}
+    out = None
+    for entity, key in keys.items():
+        schema = schemas[entity]
+        from pyspark.sql import types as T
+
+        schema = T.StructType([f for f in schema.fields if f.name != "file_name"])
+        df = read_json_records(spark, f"{root}/part_*/{entity}_*.json", schema).select(
+            F.regexp_extract(F.col("_metadata.file_path"), r"/part_(\d+)/", 1).cast("int").alias("part"),
+            F.lit(entity).alias("entity"),
+            "client_id",
+            key.alias("record_key"),
+        )
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the core tables as JSON Lines record files; return the borrower lines."""
+    from duelens.session import scratch_path
+    from duelens.sources.json_records import export_core_tables, exported_lines
+
+    p = portfolio(spark, data_dir)
+    root = scratch_path(spark, "export")
+    paths = export_core_tables(p.core_borrowers(), p.core_credits(), p.core_repayments(), root)
+    return exported_lines(spark, paths["clients"])
+
+
+# ----------------------------------------------------------------- stand-in data
+
+STANDIN_SEED = 20240101
+
+
+def weighted_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-count category per borrower, drawn with the default weights."""
+    from duelens.operators.standins import weighted_assign as run
+
+    return run(core_borrowers(spark, data_dir), "client_id", STANDIN_SEED).select("client_id", "category")
+
+
+def mask_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers with a fifth of the optional attributes blanked."""
+    from duelens.operators.standins import mask_nulls as run
+
+    return run(core_borrowers(spark, data_dir), "client_id", STANDIN_SEED)
+
+
+def pseudonymous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one stand-in codes for passports and loan names."""
+    from duelens.operators.standins import pseudonymous_ids as run
+
+    p = portfolio(spark, data_dir)
+    return run(p.core_borrowers(), p.loans.kept, STANDIN_SEED)
+
+
+def test_copy_of_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an anonymized copy of the core tables and compute the monthly
+    report over the copy (it must equal the report over the originals)."""
+    from duelens.operators.standins import anonymized_copy
+    from duelens.session import scratch_path
+
+    p = portfolio(spark, data_dir)
+    copies = anonymized_copy(p.core_borrowers(), p.core_credits(), p.core_repayments(), STANDIN_SEED)
+    root = scratch_path(spark, "copy")
+    for name, df in copies.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    loans = spark.read.parquet(f"{root}/loans").select("client_id", "loan_name", "loan_amount")
+    pays = spark.read.parquet(f"{root}/payments")
+    return rpt.overdue_by_month_and_amount(pays.join(loans, ["client_id", "loan_name"]))
