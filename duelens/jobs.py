@@ -501,3 +501,58 @@ def test_copy_of_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = spark.read.parquet(f"{root}/loans").select("client_id", "loan_name", "loan_amount")
     pays = spark.read.parquet(f"{root}/payments")
     return rpt.overdue_by_month_and_amount(pays.join(loans, ["client_id", "loan_name"]))
+
+
+# ----------------------------------------------------------------- modelling
+
+
+def _units(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.modeling import loan_units
+
+    p = portfolio(spark, data_dir)
+    return loan_units(p.loans.kept, p.payments.kept, p.core_borrowers())
+
+
+def overdue_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.modeling import overdue_correlations as run
+
+    return run(_units(spark, data_dir))
+
+
+def overdue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.modeling import overdue_risk_model as run
+
+    return run(_units(spark, data_dir))
+
+
+def borrower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.modeling import borrower_clusters as run
+
+    return run(_units(spark, data_dir))
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def stream_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the record tables in, loading batches as they complete; the
+    per-batch load summary once everything has arrived."""
+    from duelens.session import scratch_path
+    from duelens.streaming.loader import stream_load_batches as run
+
+    wh = run(spark, data_dir, scratch_path(spark, "stream-load"))
+    return wh.load_summary()
+
+
+def stream_overdue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.session import scratch_path
+    from duelens.streaming.loader import stream_overdue_report as run
+
+    return run(spark, data_dir, scratch_path(spark, "stream-report"))
+
+
+def stream_notification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.session import scratch_path
+    from duelens.streaming.loader import stream_notification_candidates as run
+
+    return run(spark, data_dir, scratch_path(spark, "stream-notices"))

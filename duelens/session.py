@@ -53,3 +53,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder for tables a job writes."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists and holds at least one entry."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)

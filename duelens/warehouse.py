@@ -44,7 +44,7 @@ from duelens.schemas import (
     REPAYMENT_COLUMNS,
     REPORT_VIEW,
 )
-from duelens.session import checkpoint_root
+from duelens.session import checkpoint_root, path_has_data
 from duelens.sources.tables import Deliveries
 
 TABLES = (
@@ -126,12 +126,7 @@ class Warehouse:
         return os.path.join(self.root, layer, table) if table else os.path.join(self.root, layer)
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-            fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-        )
+        return path_has_data(self.spark, path)
 
     def _read(self, layer: str, table: str | None = None) -> DataFrame | None:
         p = self.path(layer, table)
@@ -386,19 +381,21 @@ class Warehouse:
             .unionByName(parts["payments"].select("file_name"))
             .distinct()
         )
-        log = seen.select(F.lit(batch).alias("batch"), "file_name", F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"))
-        self._write_partition(log, "load_log", None, ["batch"])
-        notify("load_log")
-
         def rejected(df: DataFrame, cond) -> int:
             return int(df.filter(cond).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0])
 
-        return [
+        summary = [
             BatchSummary(batch, "clients", read["clients"], rejected(recs, F.col("reason").isNotNull()), clients_added),
             BatchSummary(batch, "loans", read["loans"], rejected(crecs, F.col("refused")), loans_added),
             BatchSummary(batch, "payments", read["payments"], rejected(rrecs, F.col("refused")), pays_added),
             BatchSummary(batch, "mart", 0, 0, mart_added),
         ]
+        self._write_partition(summary_frame(self.spark, summary), "load_summary", None, ["batch"])
+        notify("load_summary")
+        log = seen.select(F.lit(batch).alias("batch"), "file_name", F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"))
+        self._write_partition(log, "load_log", None, ["batch"])
+        notify("load_log")
+        return summary
 
     def _append_new(self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts) -> int:
         """Append the rows whose key the target table does not hold yet, with
@@ -450,6 +447,13 @@ class Warehouse:
             nxt += 1
         return out
 
+    def load_summary(self) -> DataFrame | None:
+        """Per batch and entity: records read, refused and rows added, as recorded by each load."""
+        df = self._read("load_summary")
+        if df is None:
+            return None
+        return df.select("batch", "entity", "records_read", "records_rejected", "rows_added")
+
     def row_counts(self) -> DataFrame:
         rows = []
         for layer, table in TABLES:
