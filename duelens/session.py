@@ -61,3 +61,11 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file-system scheme, as the catalog records locations."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath)).rstrip("/")

@@ -44,7 +44,7 @@ from duelens.schemas import (
     REPAYMENT_COLUMNS,
     REPORT_VIEW,
 )
-from duelens.session import checkpoint_root, path_has_data
+from duelens.session import checkpoint_root, path_has_data, qualified
 from duelens.sources.tables import Deliveries
 
 TABLES = (
@@ -206,7 +206,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             return
         location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
-        if location is None or location[1].rstrip("/") != self.path("mart", "data_mart").rstrip("/"):
+        if location is None or qualified(self.spark, location[1]) != qualified(self.spark, self.path("mart", "data_mart")):
             return
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(name)
