@@ -21,6 +21,11 @@ def mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio(spark, data_dir).mart()
 
 
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows without borrower attributes (see Portfolio.facts)."""
+    return portfolio(spark, data_dir).facts()
+
+
 # ----------------------------------------------------------------- warehouse tables
 
 
@@ -49,33 +54,33 @@ def append_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_by_month_and_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: overdue share of loans per due month and loan-size bucket."""
-    return rpt.overdue_by_month_and_amount(mart(spark, data_dir))
+    return rpt.overdue_by_month_and_amount(facts(spark, data_dir))
 
 
 def overdue_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.overdue_loan_months(mart(spark, data_dir))
+    return rpt.overdue_loan_months(facts(spark, data_dir))
 
 
 def monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.monthly_active(mart(spark, data_dir))
+    return rpt.monthly_active(facts(spark, data_dir))
 
 
 def monthly_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.monthly_overdue(mart(spark, data_dir))
+    return rpt.monthly_overdue(facts(spark, data_dir))
 
 
 def rows_in_overdue_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.rows_in_overdue_months(mart(spark, data_dir))
+    return rpt.rows_in_overdue_months(facts(spark, data_dir))
 
 
 def overdue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.overdue_trend(rpt.overdue_by_month_and_amount(mart(spark, data_dir)))
+    return rpt.overdue_trend(rpt.overdue_by_month_and_amount(facts(spark, data_dir)))
 
 
 def report_for_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report narrowed to the two middle buckets, as a dashboard filter would."""
     return rpt.report_for_buckets(
-        rpt.overdue_by_month_and_amount(mart(spark, data_dir)), ["До 100 000", "До 500 000"]
+        rpt.overdue_by_month_and_amount(facts(spark, data_dir)), ["До 100 000", "До 500 000"]
     )
 
 
@@ -89,28 +94,28 @@ def _dash():
 
 
 def kpi_overdue_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().kpi_overdue_amount(mart(spark, data_dir))
+    return _dash().kpi_overdue_amount(facts(spark, data_dir))
 
 
 def kpi_loan_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().kpi_loan_amount(mart(spark, data_dir))
+    return _dash().kpi_loan_amount(facts(spark, data_dir))
 
 
 def kpi_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().kpi_loan_count(mart(spark, data_dir))
+    return _dash().kpi_loan_count(facts(spark, data_dir))
 
 
 def kpi_overdue_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().kpi_overdue_loan_count(mart(spark, data_dir))
+    return _dash().kpi_overdue_loan_count(facts(spark, data_dir))
 
 
 def debtor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     p = portfolio(spark, data_dir)
-    return _dash().debtor_summary(p.mart(), p.core_borrowers())
+    return _dash().debtor_summary(p.facts(), p.core_borrowers())
 
 
 def top_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_debtors(mart(spark, data_dir), 100)
+    return _dash().top_debtors(facts(spark, data_dir), 100)
 
 
 def overdue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +123,15 @@ def overdue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().payment_delay_distribution(mart(spark, data_dir))
+    return _dash().payment_delay_distribution(facts(spark, data_dir))
 
 
 def approx_monthly_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().approx_monthly_loan_count(mart(spark, data_dir))
+    return _dash().approx_monthly_loan_count(facts(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().approx_delay_quantiles(mart(spark, data_dir))
+    return _dash().approx_delay_quantiles(facts(spark, data_dir))
 
 
 def overdue_rate_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ def loan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     p = portfolio(spark, data_dir)
-    return _credit().overdue_by_risk_band(p.mart(), p.core_borrowers())
+    return _credit().overdue_by_risk_band(p.facts(), p.core_borrowers())
 
 
 # ----------------------------------------------------------------- notices

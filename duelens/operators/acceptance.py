@@ -93,6 +93,11 @@ class BorrowerAcceptance:
 
 
 def accept_borrowers(borrowers: DataFrame) -> BorrowerAcceptance:
+    """Borrower records with their verdict.  The borrower side is the smallest
+    entity, so its intermediate results are checkpointed: the rival fold and
+    every downstream plan (loans, mart, dimensions) then read them instead of
+    recomputing the record pipeline."""
+    checkpoint_root(borrowers.sparkSession)
     recs = distinct_records(with_batch(borrowers), BORROWER_COLUMNS).withColumn(
         "rule", record_reason("borrowers")
     )
@@ -105,6 +110,7 @@ def accept_borrowers(borrowers: DataFrame) -> BorrowerAcceptance:
         .withColumn("_hi", F.max(F.when(valid, F.col("client_id"))).over(by_passport))
         .withColumn("clash", valid & ((F.col("_n") > 1) | (F.col("_lo") != F.col("_hi"))))
         .drop("_n", "_lo", "_hi")
+        .checkpoint(eager=True)
     )
     candidates = recs.filter(valid & ~F.col("clash"))
 
@@ -112,19 +118,22 @@ def accept_borrowers(borrowers: DataFrame) -> BorrowerAcceptance:
     rival = (F.count(F.lit(1)).over(Window.partitionBy("client_id")) > 1) | (
         F.count(F.lit(1)).over(Window.partitionBy("passport")) > 1
     )
-    first = first.withColumn("rival", rival)
+    first = first.withColumn("rival", rival).checkpoint(eager=True)
     clear = first.filter(~F.col("rival")).select("client_id", "passport", F.col("first").alias("since"))
     pairs = clear.unionByName(_accept_rival_pairs(first.filter(F.col("rival"))))
 
     status = recs.join(pairs, ["client_id", "passport"], "left")
     accepted = valid & ~F.col("clash") & F.col("since").isNotNull() & (F.col("batch") >= F.col("since"))
-    status = status.withColumn("accepted", F.coalesce(accepted, F.lit(False))).withColumn(
-        "reason", F.coalesce(F.col("rule"), F.when(~F.col("accepted"), F.lit("conflict")))
+    status = (
+        status.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+        .withColumn("reason", F.coalesce(F.col("rule"), F.when(~F.col("accepted"), F.lit("conflict"))))
+        .checkpoint(eager=True)
     )
     history = status.filter("accepted").select(
         *narrowed("borrowers", BORROWER_COLUMNS), "batch", "file_name", "since"
     )
-    return BorrowerAcceptance(records=status, history=history, pairs=pairs)
+    accepted_pairs = status.filter("accepted").groupBy("client_id", "passport").agg(F.min("since").alias("since"))
+    return BorrowerAcceptance(records=status, history=history, pairs=accepted_pairs)
 
 
 def current_borrowers(history: DataFrame) -> DataFrame:
@@ -201,16 +210,15 @@ LOAN_COLUMNS_FOR_PAYMENTS = ["loan_amount", "loan_start_date", "loan_end_date",
 
 
 def accept_repayments(repayments: DataFrame, loans: DataFrame) -> PaymentAcceptance:
-    """Payments are joined to their loan first (one shuffle on the loan key);
-    de-duplication and the first-record pick then reuse that partitioning."""
+    """Payments are joined to their loan first (one shuffle on the loan key,
+    which spreads even a borrower with very many payments); the first-record
+    pick and the de-duplicated record list both reuse that partitioning."""
     loan_side = loans.select(
         *LOAN_KEY, F.col("batch").alias("loan_since"), *LOAN_COLUMNS_FOR_PAYMENTS
     )
-    recs = (
+    joined = (
         with_batch(repayments)
         .join(loan_side, LOAN_KEY, "left")
-        .groupBy("batch", *REPAYMENT_COLUMNS, "loan_since", *LOAN_COLUMNS_FOR_PAYMENTS)
-        .agg(F.min("file_name").alias("file_name"), F.count(F.lit(1)).alias("copies"))
         .withColumn(
             "reason",
             F.coalesce(
@@ -222,18 +230,13 @@ def accept_repayments(repayments: DataFrame, loans: DataFrame) -> PaymentAccepta
             ),
         )
     )
-    valid = F.col("reason").isNull()
     key = Window.partitionBy(*PAYMENT_KEY)
-    recs = recs.withColumn("key_since", F.min(F.when(valid, F.col("batch"))).over(key)).withColumn(
-        "refused",
-        ~valid & ~F.coalesce(F.col("key_since") < F.col("batch"), F.lit(False)),
-    )
     pick = key.orderBy("batch", "payment_date", "payment_fact_date", "paid_fact_amount")
     status = (F.col("payment_fact_date") > F.col("payment_date")) | (
         F.col("paid_fact_amount") < F.col("paid_amount")
     )
     kept = (
-        recs.filter(valid)
+        joined.filter(F.col("reason").isNull())
         .withColumn("_r", F.row_number().over(pick))
         .filter("_r = 1")
         .select(
@@ -244,20 +247,36 @@ def accept_repayments(repayments: DataFrame, loans: DataFrame) -> PaymentAccepta
             *LOAN_COLUMNS_FOR_PAYMENTS,
         )
     )
+    recs = joined.groupBy("batch", *REPAYMENT_COLUMNS, "loan_since", *LOAN_COLUMNS_FOR_PAYMENTS, "reason").agg(
+        F.min("file_name").alias("file_name"), F.count(F.lit(1)).alias("copies")
+    )
+    valid = F.col("reason").isNull()
+    recs = recs.withColumn("key_since", F.min(F.when(valid, F.col("batch"))).over(key)).withColumn(
+        "refused",
+        ~valid & ~F.coalesce(F.col("key_since") < F.col("batch"), F.lit(False)),
+    )
     return PaymentAcceptance(records=recs, kept=kept)
 
 
 # --------------------------------------------------------------------------- portfolio
 
 
-@dataclass(frozen=True)
 class Portfolio:
     """The warehouse state after loading every delivered batch in order."""
 
-    borrowers: BorrowerAcceptance
-    loans: LoanAcceptance
-    payments: PaymentAcceptance
-    last_batch: int | None
+    def __init__(self, borrowers: BorrowerAcceptance, loans: LoanAcceptance, payments: PaymentAcceptance, deliveries: Deliveries):
+        self.borrowers = borrowers
+        self.loans = loans
+        self.payments = payments
+        self._deliveries = deliveries
+        self._last_batch: int | None = None
+
+    @property
+    def last_batch(self) -> int | None:
+        """Highest delivered batch number; computed once, only when needed."""
+        if self._last_batch is None:
+            self._last_batch = last_delivered_batch(self._deliveries)
+        return self._last_batch
 
     def core_borrowers(self) -> DataFrame:
         return current_borrowers(self.borrowers.history).select(*BORROWER_COLUMNS)
@@ -270,6 +289,16 @@ class Portfolio:
         ids = assign_surrogate_key(self.payments.kept, PAYMENT_KEY)
         return ids.select("id", *REPAYMENT_COLUMNS, "status")
 
+    def facts(self) -> DataFrame:
+        """Mart rows without the borrower attributes.  Every accepted payment's
+        loan was accepted no later, and so was its borrower, so each accepted
+        payment has exactly one mart row: reports that read no borrower
+        attribute use this and skip the borrower join."""
+        return self.payments.kept.select(
+            "client_id", "loan_name", "loan_amount", "loan_start_date", "loan_end_date", "paid_amount",
+            "payment_number", "payment_date", "payment_fact_date", "paid_fact_amount", "status", "batch",
+        )
+
     def mart(self) -> DataFrame:
         from duelens.operators.mart import build_mart
 
@@ -290,4 +319,4 @@ def load_portfolio(deliveries: Deliveries) -> Portfolio:
     borrowers = accept_borrowers(deliveries.borrowers)
     loans = accept_credits(deliveries.credits, borrowers.pairs)
     payments = accept_repayments(deliveries.repayments, loans.kept)
-    return Portfolio(borrowers, loans, payments, last_delivered_batch(deliveries))
+    return Portfolio(borrowers, loans, payments, deliveries)

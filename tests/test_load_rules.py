@@ -99,3 +99,13 @@ def test_report(spark, name):
     assert got_rows == want_rows
     for r in got:
         assert r["total_overdue_loans"] <= r["total_loans"]
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_facts_are_the_mart_without_borrower_columns(spark, name):
+    p = jobs.portfolio(spark, data_dir(name))
+    cols = ["client_id", "loan_name", "payment_number", "loan_amount", "paid_amount", "paid_fact_amount", "status"]
+    facts = p.facts().select(*cols)
+    mart = p.mart().select(*cols)
+    assert facts.count() == mart.count()
+    assert facts.exceptAll(mart).count() == 0 and mart.exceptAll(facts).count() == 0
