@@ -29,24 +29,45 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- warehouse tables
 
 
-def core_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current borrower dimension: one row per accepted borrower."""
+def current_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current borrower dimension computed as a plan (no warehouse writes)."""
     return portfolio(spark, data_dir).core_borrowers()
 
 
+def core_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current borrower dimension: one row per accepted borrower, as written
+    to the warehouse's core layer after loading every batch in order."""
+    from duelens.schemas import BORROWER_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("core", "clients").select(*BORROWER_COLUMNS)
+
+
 def core_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans: first accepted record per (client_id, loan_name), with surrogate ids."""
-    return portfolio(spark, data_dir).core_credits()
+    """Loans: first accepted record per (client_id, loan_name), with surrogate
+    ids, as written to the core layer."""
+    from duelens.schemas import CREDIT_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("core", "loans").select("id", *CREDIT_COLUMNS)
 
 
 def core_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments: first accepted record per instalment, flagged when late or short."""
-    return portfolio(spark, data_dir).core_repayments()
+    """Payments: first accepted record per instalment, flagged when late or
+    short, as written to the core layer."""
+    from duelens.schemas import REPAYMENT_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("core", "payments").select("id", *REPAYMENT_COLUMNS, "status")
 
 
 def append_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment-grain mart with borrower attributes frozen at load time."""
-    return portfolio(spark, data_dir).mart().drop("batch")
+    """Payment-grain mart with borrower attributes frozen at load time, as
+    appended batch by batch to the mart table (partitioned by due year)."""
+    from duelens.schemas import MART_COLUMNS
+
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return wh.table("mart", "data_mart").select(*MART_COLUMNS)
 
 
 # ----------------------------------------------------------------- monthly report
@@ -148,19 +169,19 @@ def _credit():
 
 
 def client_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit().client_age(core_borrowers(spark, data_dir))
+    return _credit().client_age(current_borrowers(spark, data_dir))
 
 
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit().age_band(core_borrowers(spark, data_dir))
+    return _credit().age_band(current_borrowers(spark, data_dir))
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit().risk_score(core_borrowers(spark, data_dir))
+    return _credit().risk_score(current_borrowers(spark, data_dir))
 
 
 def high_risk_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit().high_risk_clients(core_borrowers(spark, data_dir))
+    return _credit().high_risk_clients(current_borrowers(spark, data_dir))
 
 
 def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +267,10 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = portfolio(spark, data_dir)
-    return _checks().quarantine_bad_records(p.borrowers, p.loans, p.payments)
+    """Refused records with the first reason that applies, as written to the
+    warehouse's quarantine table while loading every batch."""
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return _checks().first_reasons(wh.quarantine())
 
 
 def duplicate_passports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,14 +497,14 @@ def weighted_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan-count category per borrower, drawn with the default weights."""
     from duelens.operators.standins import weighted_assign as run
 
-    return run(core_borrowers(spark, data_dir), "client_id", STANDIN_SEED).select("client_id", "category")
+    return run(current_borrowers(spark, data_dir), "client_id", STANDIN_SEED).select("client_id", "category")
 
 
 def mask_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers with a fifth of the optional attributes blanked."""
     from duelens.operators.standins import mask_nulls as run
 
-    return run(core_borrowers(spark, data_dir), "client_id", STANDIN_SEED)
+    return run(current_borrowers(spark, data_dir), "client_id", STANDIN_SEED)
 
 
 def pseudonymous_ids(spark: SparkSession, data_dir: str) -> DataFrame:

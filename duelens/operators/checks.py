@@ -183,7 +183,6 @@ def quarantine_bad_records(
         ("credits", loans.records.filter("refused")),
         ("repayments", payments.records.filter("refused")),
     ]
-    order = F.create_map(*[x for i, r in enumerate(REASON_ORDER) for x in (F.lit(r), F.lit(i))])
     rows = _union(
         [
             df.select(
@@ -191,14 +190,21 @@ def quarantine_bad_records(
                 "file_name",
                 "client_id",
                 record_key(t).alias("record_key"),
-                F.element_at(order, F.col("reason")).alias("_rank"),
+                "reason",
             )
             for t, df in parts
         ]
     )
+    return first_reasons(rows)
+
+
+def first_reasons(refused: DataFrame) -> DataFrame:
+    """One row per (table_name, file_name, client_id, record_key) with the
+    first of its reasons in the order not_null, domain, type, conflict, orphan."""
+    order = F.create_map(*[x for i, r in enumerate(REASON_ORDER) for x in (F.lit(r), F.lit(i))])
     return (
-        rows.groupBy("table_name", "file_name", "client_id", "record_key")
-        .agg(F.min("_rank").alias("_rank"))
+        refused.groupBy("table_name", "file_name", "client_id", "record_key")
+        .agg(F.min(F.element_at(order, F.col("reason"))).alias("_rank"))
         .select(
             "table_name",
             "file_name",

@@ -398,12 +398,19 @@ class Warehouse:
         return summary
 
     def _append_new(self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts) -> int:
-        """Append the rows whose key the target table does not hold yet, with
-        ids continuing after the table's largest; returns how many."""
+        """Append this batch's new rows, with ids continuing after the table's
+        largest; returns how many.  Planning already left out keys loaded by
+        earlier batches, so only this batch's own partition (a partial write
+        of an interrupted run) is checked again -- partition pruning keeps
+        that independent of the table's size."""
         target = self._read(layer, table)
         start = 1
         if target is not None:
-            rows = rows.join(target.select(*key), key, "left_anti")
+            batch = rows.select("batch").first()
+            if batch is None:
+                return 0
+            mine = target.filter(F.col("batch") == batch[0]).select(*key)
+            rows = rows.join(mine, key, "left_anti")
             start = (target.agg(F.max("id")).first()[0] or 0) + 1
         n = rows.count()
         if n == 0:
@@ -447,6 +454,10 @@ class Warehouse:
             nxt += 1
         return out
 
+    def quarantine(self) -> DataFrame | None:
+        """Every refused record written by the loads, with its reason."""
+        return self._read("quarantine")
+
     def load_summary(self) -> DataFrame | None:
         """Per batch and entity: records read, refused and rows added, as recorded by each load."""
         df = self._read("load_summary")

@@ -119,6 +119,11 @@ def test_quarantine_matches_model(spark, odd_load):
                 F.element_at(F.array(*[F.lit(r) for r in REASON_ORDER]), F.col("r") + 1).alias("reason"))
     )
     assert sorted(tuple(r) for r in firsts.collect()) == expected
+    from duelens.operators.checks import quarantine_bad_records
+
+    p = load_portfolio(odd_load[0])
+    planned = quarantine_bad_records(p.borrowers, p.loans, p.payments)
+    assert sorted(tuple(r) for r in planned.collect()) == expected
 
 
 def test_published_view_follows_the_mart(spark, odd_load):
