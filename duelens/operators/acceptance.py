@@ -12,8 +12,9 @@ client_id was accepted earlier with another passport or its passport earlier
 for another client_id.  Once a (client_id, passport) pair is accepted it
 stays the only pair either side can have, so every pair is decided at the
 batch where it first appears.  Pairs whose client and passport never meet a
-rival are accepted outright; only the rare rival pairs go through a short
-fold over their first batches.
+rival are accepted outright; only the rare rival pairs go through a few
+rounds of running aggregates (one round per link of the longest rival
+chain, independent of the number of batches).
 
 A loan is an orphan until its borrower is accepted in the same or an earlier
 batch; a payment until its loan is.  A payment is flagged (status) when it
@@ -26,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from duelens.functions.columns import batch_number
 from duelens.operators.keys import assign_surrogate_key
@@ -54,35 +54,45 @@ def distinct_records(df: DataFrame, columns) -> DataFrame:
 
 
 def _accept_rival_pairs(rivals: DataFrame) -> DataFrame:
-    """Fold the rival (client_id, passport, first) pairs in batch order.
-
-    A pair is accepted at its first batch unless its client or its passport
-    was accepted earlier.  The loop runs once per distinct first batch of a
-    rival pair (a handful of small ints); each step is two anti-joins and a
-    checkpoint, so the plan never grows with the number of batches.
+    """Decide the rival (client_id, passport, first) pairs.
+
+    A pair is accepted at its first batch unless a pair sharing its client
+    or its passport was accepted earlier.  Pairs of one batch never share a
+    side (in-batch clashes were refused), so each pair depends only on its
+    earlier rivals.  Every round decides the pairs whose earlier rivals are
+    all decided: refused if one of them was accepted, accepted otherwise.
+    The earliest undecided pair is always decidable, so the number of
+    rounds is the length of the longest chain of rivals (usually one or
+    two), not the number of batches.  A round is two running aggregates
+    (per client and per passport, in batch order) over the rival pairs
+    only -- no pairs of rivals are ever formed -- checkpointed to keep
+    plans short.
     """
-    spark = rivals.sparkSession
-    schema = T.StructType(
-        [
-            T.StructField("client_id", T.LongType()),
-            T.StructField("passport", T.StringType()),
-            T.StructField("since", T.IntegerType()),
-        ]
+    state = (
+        rivals.select("client_id", "passport", "first")
+        .withColumn("verdict", F.lit(None).cast("boolean"))
+        .checkpoint(eager=True)
     )
-    accepted = spark.createDataFrame([], schema)
-    batches = [r[0] for r in rivals.select("first").distinct().orderBy("first").collect()]
-    if batches:
-        checkpoint_root(spark)
-    for batch in batches:
-        wave = rivals.filter(F.col("first") == batch).select("client_id", "passport")
-        new = wave.join(accepted.select("client_id"), "client_id", "left_anti").join(
-            accepted.select("passport"), "passport", "left_anti"
+    before_client = Window.partitionBy("client_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    before_passport = Window.partitionBy("passport").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    accepted = F.when(F.col("verdict"), F.lit(1)).otherwise(F.lit(0))
+    undecided = F.when(F.col("verdict").isNull(), F.lit(1)).otherwise(F.lit(0))
+    while state.filter(F.col("verdict").isNull()).limit(1).count() > 0:
+        taken = (
+            F.coalesce(F.max(accepted).over(before_client), F.lit(0))
+            + F.coalesce(F.max(accepted).over(before_passport), F.lit(0))
+        ) > 0
+        pending = (
+            F.coalesce(F.sum(undecided).over(before_client), F.lit(0))
+            + F.coalesce(F.sum(undecided).over(before_passport), F.lit(0))
+        ) > 0
+        decided = (
+            F.when(F.col("verdict").isNotNull(), F.col("verdict"))
+            .when(taken, F.lit(False))
+            .when(~pending, F.lit(True))
         )
-        accepted = (
-            accepted.unionByName(new.select("client_id", "passport", F.lit(batch).alias("since")))
-            .checkpoint(eager=True)
-        )
-    return accepted
+        state = state.select("client_id", "passport", "first", decided.alias("verdict")).checkpoint(eager=True)
+    return state.filter("verdict").select("client_id", "passport", F.col("first").cast("int").alias("since"))
 
 
 @dataclass(frozen=True)
@@ -281,12 +291,17 @@ class Portfolio:
     def core_borrowers(self) -> DataFrame:
         return current_borrowers(self.borrowers.history).select(*BORROWER_COLUMNS)
 
+    def _buckets(self) -> int:
+        """Numbering buckets for surrogate ids: a multiple of the shuffle width."""
+        width = int(self.loans.kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return max(4096, 16 * width)
+
     def core_credits(self) -> DataFrame:
-        ids = assign_surrogate_key(self.loans.kept, LOAN_KEY)
+        ids = assign_surrogate_key(self.loans.kept, LOAN_KEY, buckets=self._buckets())
         return ids.select("id", *CREDIT_COLUMNS)
 
     def core_repayments(self) -> DataFrame:
-        ids = assign_surrogate_key(self.payments.kept, PAYMENT_KEY)
+        ids = assign_surrogate_key(self.payments.kept, PAYMENT_KEY, buckets=self._buckets())
         return ids.select("id", *REPAYMENT_COLUMNS, "status")
 
     def facts(self) -> DataFrame:

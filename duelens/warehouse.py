@@ -415,7 +415,8 @@ class Warehouse:
         n = rows.count()
         if n == 0:
             return 0
-        out = assign_surrogate_key(rows, key, start=start)
+        # about half a million rows per numbering bucket, whatever the batch size
+        out = assign_surrogate_key(rows, key, start=start, buckets=max(64, n // 500_000 + 1))
         if lineage:
             out = out.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
         else:
