@@ -105,6 +105,11 @@ def report_for_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vintage_overdue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans flagged by month on book, per start-quarter cohort."""
+    return rpt.vintage_overdue_curve(facts(spark, data_dir))
+
+
 # ----------------------------------------------------------------- dashboard
 
 

@@ -185,3 +185,33 @@ def overdue_trend(report: DataFrame, from_month=None, to_month=None, buckets: It
         "total_overdue_loans",
         share_pct("total_overdue_loans", "total_loans").alias("pct_overdue_loans"),
     ).orderBy("period")
+
+
+def vintage_overdue_curve(facts: DataFrame) -> DataFrame:
+    """Loan vintages: for loans started in the same quarter, the share that
+    has had a flagged payment by each month on book.
+
+    A loan is observed at month m (1 = its first instalment) while it has a
+    payment numbered m or later; it counts as flagged at m once a payment
+    numbered m or lower was flagged.  One aggregation to loan grain, an
+    expansion bounded by each loan's own payment count, and a grouping by
+    cohort and month."""
+    per_loan = facts.groupBy(*LOAN).agg(
+        F.min(F.trunc(F.to_date("loan_start_date"), "quarter")).alias("cohort"),
+        F.max(F.col("payment_number").cast("int")).alias("last_seen"),
+        F.min(F.when(F.col("status"), F.col("payment_number").cast("int"))).alias("first_flag"),
+    )
+    months = per_loan.filter(F.col("last_seen") >= 1).select(
+        "cohort", "first_flag", F.explode(F.sequence(F.lit(1), F.col("last_seen"))).alias("month_on_book")
+    )
+    curve = months.groupBy("cohort", "month_on_book").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count(F.when(F.col("first_flag") <= F.col("month_on_book"), F.lit(1))).alias("flagged_loans"),
+    )
+    return curve.select(
+        "cohort",
+        F.col("month_on_book").cast("int").alias("month_on_book"),
+        "loans",
+        "flagged_loans",
+        (F.col("flagged_loans") / F.col("loans")).cast("double").alias("share"),
+    ).orderBy("cohort", "month_on_book")

@@ -181,3 +181,30 @@ def test_streamed_load_equals_batch_load(spark):
     assert streamed == loaded
     report = jobs.stream_overdue_report(spark, folder).collect()
     assert [tuple(r) for r in report] == [tuple(r) for r in jobs.overdue_by_month_and_amount(spark, folder).collect()]
+
+
+def test_vintage_curve_against_brute_force(spark):
+    folder = data_dir("sf0.001")
+    from duelens.plans.report import vintage_overdue_curve
+
+    facts = jobs.facts(spark, folder)
+    got = {(r.cohort, r.month_on_book): (r.loans, r.flagged_loans) for r in vintage_overdue_curve(facts).collect()}
+    frame = facts.select("client_id", "loan_name", "loan_start_date", "payment_number", "status").toPandas()
+    want = {}
+    for _, g in frame.groupby(["client_id", "loan_name"]):
+        start = pd.Timestamp(g["loan_start_date"].iloc[0])
+        cohort = dt.date(start.year, 3 * ((start.month - 1) // 3) + 1, 1)
+        flagged = g.loc[g["status"], "payment_number"]
+        first = int(flagged.min()) if len(flagged) else None
+        for m in range(1, int(g["payment_number"].max()) + 1):
+            loans, hit = want.get((cohort, m), (0, 0))
+            want[(cohort, m)] = (loans + 1, hit + (1 if first is not None and first <= m else 0))
+    assert got == want
+
+
+def test_join_form_of_report_equals_single_scan(spark):
+    from duelens.plans import report
+
+    facts = jobs.facts(spark, data_dir("odd" if os.path.isdir(data_dir("odd")) else "sf0.001"))
+    joined = report.combine_monthly(report.monthly_active(facts).drop("total_clients"), report.monthly_overdue(facts))
+    assert [tuple(r) for r in joined.collect()] == [tuple(r) for r in report.overdue_by_month_and_amount(facts).collect()]
