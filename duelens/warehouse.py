@@ -363,13 +363,13 @@ class Warehouse:
         self._write_partition(core_new.withColumn("batch", F.lit(batch)), "core", "clients", ["batch"])
         notify("core.clients")
 
-        loans_added = self._append_new(new_loans, "staging", "loans", LOAN_KEY, lineage=True, load_ts=load_ts)
+        self._append_new(new_loans, "staging", "loans", LOAN_KEY, True, load_ts, batch, counted=False)
         notify("staging.loans")
-        self._append_new(new_loans, "core", "loans", LOAN_KEY, lineage=False, load_ts=load_ts)
+        loans_added = self._append_new(new_loans, "core", "loans", LOAN_KEY, False, load_ts, batch, counted=True)
         notify("core.loans")
-        self._append_new(new_pays.drop("status"), "staging", "payments", PAYMENT_KEY, lineage=True, load_ts=load_ts)
+        self._append_new(new_pays.drop("status"), "staging", "payments", PAYMENT_KEY, True, load_ts, batch, counted=False)
         notify("staging.payments")
-        pays_added = self._append_new(new_pays, "core", "payments", PAYMENT_KEY, lineage=False, load_ts=load_ts)
+        pays_added = self._append_new(new_pays, "core", "payments", PAYMENT_KEY, False, load_ts, batch, counted=True)
         notify("core.payments")
         mart_added = self._append_mart(batch)
         self._refresh_published()
@@ -381,13 +381,21 @@ class Warehouse:
             .unionByName(parts["payments"].select("file_name"))
             .distinct()
         )
-        def rejected(df: DataFrame, cond) -> int:
-            return int(df.filter(cond).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0])
+        refused = {name: 0 for name in read}
+        tallies = _union_all(
+            [
+                recs.filter(F.col("reason").isNotNull()).select(F.lit("clients").alias("entity"), "copies"),
+                crecs.filter("refused").select(F.lit("loans").alias("entity"), "copies"),
+                rrecs.filter("refused").select(F.lit("payments").alias("entity"), "copies"),
+            ]
+        )
+        for row in tallies.groupBy("entity").agg(F.sum("copies").alias("n")).collect():
+            refused[row["entity"]] = int(row["n"])
 
         summary = [
-            BatchSummary(batch, "clients", read["clients"], rejected(recs, F.col("reason").isNotNull()), clients_added),
-            BatchSummary(batch, "loans", read["loans"], rejected(crecs, F.col("refused")), loans_added),
-            BatchSummary(batch, "payments", read["payments"], rejected(rrecs, F.col("refused")), pays_added),
+            BatchSummary(batch, "clients", read["clients"], refused["clients"], clients_added),
+            BatchSummary(batch, "loans", read["loans"], refused["loans"], loans_added),
+            BatchSummary(batch, "payments", read["payments"], refused["payments"], pays_added),
             BatchSummary(batch, "mart", 0, 0, mart_added),
         ]
         self._write_partition(summary_frame(self.spark, summary), "load_summary", None, ["batch"])
@@ -397,32 +405,33 @@ class Warehouse:
         notify("load_log")
         return summary
 
-    def _append_new(self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts) -> int:
+    def _append_new(
+        self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts, batch: int, counted: bool
+    ) -> int:
         """Append this batch's new rows, with ids continuing after the table's
-        largest; returns how many.  Planning already left out keys loaded by
-        earlier batches, so only this batch's own partition (a partial write
-        of an interrupted run) is checked again -- partition pruning keeps
-        that independent of the table's size."""
+        largest; returns how many when `counted`.  Planning already left out
+        keys loaded by earlier batches, so only this batch's own partition (a
+        partial write of an interrupted run) is checked again -- partition
+        pruning keeps that independent of the table's size."""
         target = self._read(layer, table)
         start = 1
         if target is not None:
-            batch = rows.select("batch").first()
-            if batch is None:
-                return 0
-            mine = target.filter(F.col("batch") == batch[0]).select(*key)
+            mine = target.filter(F.col("batch") == batch).select(*key)
             rows = rows.join(mine, key, "left_anti")
             start = (target.agg(F.max("id")).first()[0] or 0) + 1
-        n = rows.count()
+        rows = rows.checkpoint(eager=True)
+        n = rows.count() if counted else None
         if n == 0:
             return 0
         # about half a million rows per numbering bucket, whatever the batch size
-        out = assign_surrogate_key(rows, key, start=start, buckets=max(64, n // 500_000 + 1))
+        buckets = max(64, (n or rows.rdd.getNumPartitions() * 500_000) // 500_000 + 1)
+        out = assign_surrogate_key(rows, key, start=start, buckets=buckets)
         if lineage:
             out = out.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
         else:
             out = out.drop("file_name")
         self._append(out, layer, table, ["batch"])
-        return n
+        return n or 0
 
     def _append_mart(self, batch: int) -> int:
         """Mart rows for core payments the mart lacks, with the borrower record
