@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duelens.functions.columns import batch_number, text_of, whole_in_range
+from duelens.functions.columns import text_of, whole_in_range
 from duelens.operators.acceptance import (
     LOAN_KEY,
     PAYMENT_KEY,
@@ -394,7 +394,6 @@ def mart_drift(mart: DataFrame, history: DataFrame, current: DataFrame, last_bat
 
 
 __all__ = [
-    "batch_number",
     "batch_quality_summary",
     "borrower_changes",
     "check_domain",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelens.functions.columns import due_date, share_pct
-from duelens.plans.dashboard import AGE_BANDS, age_band_label
+from duelens.plans.dashboard import age_band_label
 from duelens.schemas import BORROWER_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -251,7 +251,6 @@ def overdue_by_risk_band(mart: DataFrame, borrowers: DataFrame, as_of=DEFAULT_AS
 
 
 __all__ = [
-    "AGE_BANDS",
     "age_band",
     "client_age",
     "high_risk_clients",
