@@ -317,7 +317,7 @@ class Portfolio:
     def mart(self) -> DataFrame:
         from duelens.operators.mart import build_mart
 
-        return build_mart(self.payments.kept, self.borrowers.history, self.last_batch)
+        return build_mart(self.payments.kept, self.loans.kept, self.borrowers.history, self.last_batch)
 
 
 def last_delivered_batch(deliveries: Deliveries) -> int | None:

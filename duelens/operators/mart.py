@@ -3,9 +3,14 @@
 Each accepted payment is joined to its loan and to the borrower record that
 was in force when the payment was accepted (the borrower's accepted record of
 the highest batch not above the payment's), so later borrower changes never
-reach an existing mart row.  The borrower side is keyed by (client_id,
-batch); a borrower holding a large share of the payments makes that join
-skewed, which adaptive execution splits (spark.sql.adaptive.skewJoin).
+reach an existing mart row.
+
+A borrower can hold a large share of all payments, so the borrower record is
+attached at loan grain first: every loan gets one row per batch from its
+acceptance on (bounded by the number of batches, and no larger than the
+cumulative loan deliveries) carrying the borrower record in force then.  The
+payments -- the big side -- then join on (client_id, loan_name, batch), a
+fine-grained key with no hot value.
 """
 
 from __future__ import annotations
@@ -30,12 +35,18 @@ MART_BORROWER_COLUMNS = [
 ]
 
 
-def build_mart(payments: DataFrame, borrower_history: DataFrame, last_batch) -> DataFrame:
-    """Mart rows for accepted payments (with their loan columns and `batch`)."""
+def build_mart(payments: DataFrame, loans: DataFrame, borrower_history: DataFrame, last_batch) -> DataFrame:
+    """Mart rows for accepted payments (with their loan columns and `batch`);
+    `loans` are the accepted loans with the batch that accepted them."""
     in_force = borrowers_by_batch(borrower_history, last_batch).select(
         "client_id", F.col("as_of_batch").alias("batch"), *MART_BORROWER_COLUMNS
     )
-    return payments.join(in_force, ["client_id", "batch"]).select(*MART_COLUMNS, "batch")
+    upto = F.greatest(F.lit(last_batch).cast("int"), F.col("batch"))
+    loan_batches = loans.select(
+        "client_id", "loan_name", F.explode(F.sequence(F.col("batch"), upto)).alias("batch")
+    )
+    loan_borrower = loan_batches.join(in_force, ["client_id", "batch"])
+    return payments.join(loan_borrower, ["client_id", "loan_name", "batch"]).select(*MART_COLUMNS, "batch")
 
 
 def mart_columns(df: DataFrame) -> DataFrame:

@@ -441,7 +441,10 @@ class Warehouse:
             pays = pays.join(mart.filter(F.col("batch") == batch).select(*PAYMENT_KEY), PAYMENT_KEY, "left_anti")
         loans = self._read("core", "loans").select(*LOAN_KEY, "loan_amount", "loan_start_date", "loan_end_date", "paid_amount")
         clients = self._read("core", "clients").filter(F.col("batch") == batch).drop("batch", "address", "phone")
-        rows = pays.drop("id").join(loans, LOAN_KEY).join(clients, "client_id")
+        # borrower attributes go onto loans first, so the payments join on the
+        # fine-grained loan key and a borrower with very many payments is no hot key
+        loan_rows = loans.join(clients, "client_id")
+        rows = pays.drop("id").join(loan_rows, LOAN_KEY)
         rows = rows.select(*MART_COLUMNS, "batch", F.year("payment_date").alias("due_year"))
         n = rows.count()
         if n:

@@ -109,3 +109,11 @@ def test_facts_are_the_mart_without_borrower_columns(spark, name):
     mart = p.mart().select(*cols)
     assert facts.count() == mart.count()
     assert facts.exceptAll(mart).count() == 0 and mart.exceptAll(facts).count() == 0
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_planned_mart(spark, name):
+    got = jobs.portfolio(spark, data_dir(name)).mart().drop("batch").collect()
+    want = expected(name)["mart"]
+    cols = list(want.columns)
+    assert as_set(got, cols) == as_set(want.to_dict("records"), cols)
