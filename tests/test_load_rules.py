@@ -117,3 +117,31 @@ def test_planned_mart(spark, name):
     want = expected(name)["mart"]
     cols = list(want.columns)
     assert as_set(got, cols) == as_set(want.to_dict("records"), cols)
+
+
+def _text(v):
+    v = _norm(v)
+    if v is None:
+        return None
+    if isinstance(v, float) and v.is_integer():
+        return str(int(v))
+    if hasattr(v, "isoformat"):
+        return v.isoformat()[:10]
+    return str(v)
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_mart_drift_against_brute_force(spark, name):
+    want_model = expected(name)
+    current = {r["client_id"]: r for r in want_model["core_borrowers"].to_dict("records")}
+    cols = ["fio", "passport", "gender", "birth_date", "education", "count_of_children", "job_type",
+            "region", "family_status", "income"]
+    want = set()
+    for r in want_model["mart"].to_dict("records"):
+        cur = current[r["client_id"]]
+        for c in cols:
+            a, b = _text(r[c]), _text(cur[c])
+            if a != b:
+                want.add((_norm(r["client_id"]), r["loan_name"], _norm(r["payment_number"]), c, a, b))
+    got = {tuple(x) for x in jobs.mart_drift(spark, data_dir(name)).collect()}
+    assert got == want
