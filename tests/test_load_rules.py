@@ -145,3 +145,65 @@ def test_mart_drift_against_brute_force(spark, name):
                 want.add((_norm(r["client_id"]), r["loan_name"], _norm(r["payment_number"]), c, a, b))
     got = {tuple(x) for x in jobs.mart_drift(spark, data_dir(name)).collect()}
     assert got == want
+
+
+def _days(a, b):
+    return (pd.Timestamp(a).normalize() - pd.Timestamp(b).normalize()).days
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_debtor_tables_against_brute_force(spark, name):
+    from duelens.plans import dashboard
+
+    model_run = expected(name)
+    mart = model_run["mart"]
+    current = {r["client_id"]: r for r in model_run["core_borrowers"].to_dict("records")}
+    p = jobs.portfolio(spark, data_dir(name))
+
+    want = {}
+    for r in mart[mart["status"]].to_dict("records"):
+        d = want.setdefault(r["client_id"], {"loans": set(), "n": 0, "late": 0, "paid": 0, "short": 0, "max": None})
+        d["loans"].add(r["loan_name"])
+        d["n"] += 1
+        d["late"] += int(r["payment_fact_date"] > r["payment_date"])
+        d["paid"] += int(r["paid_fact_amount"])
+        d["short"] += max(int(r["paid_amount"]) - int(r["paid_fact_amount"]), 0)
+        lag = _days(r["payment_fact_date"], r["payment_date"])
+        d["max"] = lag if d["max"] is None else max(d["max"], lag)
+    rows = {
+        c: (current[c]["fio"], _norm(current[c]["region"]), current[c]["job_type"], len(d["loans"]), d["n"], d["late"],
+            d["paid"], d["short"], max(d["max"], 0))
+        for c, d in want.items()
+    }
+    got = {r.client_id: tuple(r)[1:] for r in dashboard.debtor_summary(p.facts(), p.core_borrowers()).collect()}
+    assert got == rows
+
+    short, flagged = {}, {}
+    for r in mart.to_dict("records"):
+        short[r["client_id"]] = short.get(r["client_id"], 0) + max(int(r["paid_amount"]) - int(r["paid_fact_amount"]), 0)
+        flagged[r["client_id"]] = flagged.get(r["client_id"], 0) + int(bool(r["status"]))
+    order = sorted((c for c in short if short[c] > 0), key=lambda c: (-short[c], c))[:10]
+    top = [(i + 1, c, short[c], flagged[c]) for i, c in enumerate(order)]
+    assert [tuple(r) for r in dashboard.top_debtors(p.facts(), 10).collect()] == top
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_segments_against_brute_force(spark, name):
+    from duelens.plans import dashboard
+
+    mart = expected(name)["mart"]
+    rows = mart[mart["status"] & (pd.to_datetime(mart["payment_date"]).dt.year == 2023)]
+    want = {}
+    for dim in ("region", "gender", "job_type"):
+        counts = {}
+        for r in rows.to_dict("records"):
+            v = _norm(r[dim])
+            n, people = counts.get(v, (0, set()))
+            people.add(r["client_id"])
+            counts[v] = (n + 1, people)
+        levels = sorted({n for n, _ in counts.values()}, reverse=True)
+        for v, (n, people) in counts.items():
+            want[(dim, v)] = (n, len(people), levels.index(n) + 1)
+    got = {(r.dimension, r.value): (r.flagged_payments, r.debtors, r.rank)
+           for r in dashboard.overdue_by_segment(jobs.portfolio(spark, data_dir(name)).mart(), 2023).collect()}
+    assert got == want
