@@ -1,5 +1,6 @@
 """The accepted tables, the mart and the report against a record-at-a-time model."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -207,3 +208,44 @@ def test_segments_against_brute_force(spark, name):
     got = {(r.dimension, r.value): (r.flagged_payments, r.debtors, r.rank)
            for r in dashboard.overdue_by_segment(jobs.portfolio(spark, data_dir(name)).mart(), 2023).collect()}
     assert got == want
+
+
+def _bucket(a):
+    return model.bucket(int(a))
+
+
+def _band(age):
+    for label, lo, hi in (("18-25", 18, 25), ("26-35", 26, 35), ("36-45", 36, 45), ("46-60", 46, 60), ("61-75", 61, 75)):
+        if lo <= age <= hi:
+            return label
+    return "other"
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_delays_and_traits_against_brute_force(spark, name):
+    from duelens.plans import dashboard
+
+    mart = expected(name)["mart"]
+    p = jobs.portfolio(spark, data_dir(name))
+    delays = {}
+    traits = {}
+    for r in mart.to_dict("records"):
+        due = pd.Timestamp(r["payment_date"])
+        key = (dt.date(due.year, due.month, 1), _days(r["payment_fact_date"], r["payment_date"]))
+        n, s = delays.get(key, (0, 0))
+        delays[key] = (n + 1, s + int(r["paid_fact_amount"] < r["paid_amount"]))
+        age = _days(r["payment_date"], r["birth_date"]) // 365
+        values = {
+            "gender": _norm(r["gender"]), "education": _norm(r["education"]), "job_type": _norm(r["job_type"]),
+            "family_status": _norm(r["family_status"]), "region": _norm(r["region"]),
+            "count_of_children": _text(r["count_of_children"]), "age_band": _band(age),
+            "loan_amount_bucket": _bucket(r["loan_amount"]),
+        }
+        for t, v in values.items():
+            n, o = traits.get((t, v), (0, 0))
+            traits[(t, v)] = (n + 1, o + int(bool(r["status"])))
+    got = {(r.period, r.days_late): (r.payments, r.short_payments)
+           for r in dashboard.payment_delay_distribution(p.facts()).collect()}
+    assert got == delays
+    got = {(r.trait, r.value): (r.payments, r.overdue_payments) for r in dashboard.overdue_rate_by_trait(p.mart()).collect()}
+    assert got == traits
