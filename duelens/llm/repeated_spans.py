@@ -237,7 +237,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     context = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int"))
     compared = (
         once.join(runs, (F.col("row") == F.col("run_row")) & (F.col("doc_id") == F.col("of")))
-        .select(F.pmod("anchor", F.lit(16 * n_blocks)).alias("block"), "doc_id", "row", "start", context.alias("context"))
+        .select(F.pmod("anchor", F.lit(64 * n_blocks)).alias("block"), "doc_id", "row", "start", context.alias("context"))
         .groupBy("block").applyInArrow(_compare_around, "row long, start long, end long")
     )
     compared.write.parquet(f"{folder}/compared")
