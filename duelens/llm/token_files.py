@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 END_ID = 2
 SLICE_BYTES = 8 << 20
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 600_000
 ENCODE_BYTES = 32_000
 
 ORC_OPTIONS = {
@@ -133,6 +134,12 @@ class PieceEncoder:
         return out, total[np.searchsorted(starts, bounds)]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> PieceEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    return PieceEncoder(definition)
+
+
 def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes that begin, and bytes that end, a character that surely isn't white space.
 
@@ -153,7 +160,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(definition.value)
+        encoder = _worker_encoder(definition.value)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, first = encoder.encode(part.column(1))
