@@ -39,7 +39,7 @@ def core_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     to the warehouse's core layer after loading every batch in order."""
     from duelens.schemas import BORROWER_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("core", "clients").select(*BORROWER_COLUMNS)
 
 
@@ -48,7 +48,7 @@ def core_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     ids, as written to the core layer."""
     from duelens.schemas import CREDIT_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("core", "loans").select("id", *CREDIT_COLUMNS)
 
 
@@ -57,7 +57,7 @@ def core_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     short, as written to the core layer."""
     from duelens.schemas import REPAYMENT_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("core", "payments").select("id", *REPAYMENT_COLUMNS, "status")
 
 
@@ -66,7 +66,7 @@ def append_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     appended batch by batch to the mart table (partitioned by due year)."""
     from duelens.schemas import MART_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("mart", "data_mart").select(*MART_COLUMNS)
 
 
@@ -274,7 +274,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused records with the first reason that applies, as written to the
     warehouse's quarantine table while loading every batch."""
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return _checks().first_reasons(wh.quarantine())
 
 
@@ -325,12 +325,12 @@ _LOADED: dict = {}
 
 def loaded_warehouse(spark: SparkSession, data_dir: str):
     """A warehouse in the shared scratch folder with every batch loaded; one
-    per session and data folder, so several reports reuse one load."""
+    per session and data folder.  Each call loads only batches that have
+    arrived since the last, so several reports reuse one load."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _LOADED:
-        wh = _warehouse(spark)
-        rows = wh.load_all(read_deliveries(spark, data_dir))
-        _LOADED[key] = (wh, rows)
+        _LOADED[key] = _warehouse(spark)
+    _LOADED[key].load_all(read_deliveries(spark, data_dir))
     return _LOADED[key]
 
 
@@ -350,11 +350,16 @@ def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every pending batch in order; a second run is a no-op."""
+    """Load every pending batch in order into a new warehouse."""
     from duelens.warehouse import summary_frame
 
-    wh, rows = loaded_warehouse(spark, data_dir)
-    return summary_frame(spark, rows)
+    return summary_frame(spark, _warehouse(spark).load_all(read_deliveries(spark, data_dir)))
+
+
+def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id each accepted payment got when its batch was loaded."""
+    wh = loaded_warehouse(spark, data_dir)
+    return wh.table("core", "payments").select("client_id", "loan_name", "payment_number", F.col("batch").cast("int"), "id")
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,27 +394,27 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch, publish the report view next to the mart, read it back by name."""
     from duelens.schemas import REPORT_VIEW
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     wh.publish_report()
     return spark.table(f"{wh.databases['mart']}.{REPORT_VIEW}")
 
 
 def stage_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("staging", "clients").drop("batch")
 
 
 def stage_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     from duelens.schemas import CREDIT_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("staging", "loans").select("id", *CREDIT_COLUMNS, "file_name", "load_ts")
 
 
 def stage_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     from duelens.schemas import REPAYMENT_COLUMNS
 
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return wh.table("staging", "payments").select("id", *REPAYMENT_COLUMNS, "file_name", "load_ts")
 
 

@@ -80,17 +80,22 @@ def loan_code(n: Column) -> Column:
 
 
 def pseudonym_map(values: DataFrame, column: str, seed: int, kind: str) -> DataFrame:
-    """One stand-in per distinct value: distinct values are ranked by a keyed
-    hash (distributed global rank), and the ranks go through a seeded
-    permutation of the code space, so the map is one-to-one."""
+    """One stand-in per distinct value, never itself an original value.
+
+    Distinct values are ranked by a keyed hash (distributed global rank).
+    Candidate codes are a seeded permutation of the code space; twice as many as
+    values are made and the originals among them left out, and the values take
+    what is left in turn, so the map is one-to-one."""
     distinct = values.select(F.col(column).alias("original")).filter(F.col("original").isNotNull()).distinct()
     keyed = distinct.withColumn("_h", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("original")), 256))
     ranked = global_rank(keyed, ["_h", "original"])
     if kind == "passport":
-        code = passport_code(_permute(F.col("rank"), seed, kind, PASSPORT_SPACE, (2, 5)))
+        code = passport_code(_permute(F.col("id"), seed, kind, PASSPORT_SPACE, (2, 5)))
     else:
-        code = loan_code(_permute(F.col("rank"), seed, kind, LOAN_CODE_SPACE, (2, 5, 13)))
-    return ranked.select(F.lit(kind).alias("kind"), "original", code.alias("stand_in"))
+        code = loan_code(_permute(F.col("id"), seed, kind, LOAN_CODE_SPACE, (2, 5, 13)))
+    candidates = values.sparkSession.range(1, 2 * ranked.count() + 1).select("id", code.alias("stand_in"))
+    free = candidates.join(distinct, F.col("stand_in") == F.col("original"), "left_anti")
+    return global_rank(free, ["id"]).join(ranked, "rank").select(F.lit(kind).alias("kind"), "original", "stand_in")
 
 
 def pseudonymous_ids(borrowers: DataFrame, loans: DataFrame, seed: int) -> DataFrame:

@@ -52,7 +52,8 @@ def loan_units(loans: DataFrame, payments: DataFrame, borrowers: DataFrame, as_o
 
 def overdue_correlations(units: DataFrame) -> DataFrame:
     """Pearson correlation and least-squares slope of each loan's flagged
-    share against each trait, over the loans where the trait is known."""
+    share against each trait, over the loans where the trait is known; null
+    where either doesn't vary."""
     features = ["income", "age", "count_of_children", "loan_amount", "payment_numbers"]
     stacked = units.select(
         "y",
@@ -60,8 +61,8 @@ def overdue_correlations(units: DataFrame) -> DataFrame:
     ).select("f.feature", "f.x", "y").filter(F.col("x").isNotNull())
     return stacked.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("x", "y").alias("correlation"),
-        F.regr_slope("y", "x").alias("slope"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"),
+        F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("slope"),
         F.avg("y").alias("mean_y"),
     )
 

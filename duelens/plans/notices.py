@@ -10,10 +10,6 @@ from duelens.functions.columns import days_between
 PAYMENT = ["client_id", "loan_name", "payment_number"]
 
 
-def _keyed(notices: DataFrame) -> DataFrame:
-    return notices.withColumn("payment_number", F.col("payment_number").cast("smallint"))
-
-
 def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Flagged payments with no delivered notice yet, with attempts so far.
 
@@ -26,7 +22,7 @@ def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers:
         F.greatest(days_between("payment_fact_date", "payment_date"), F.lit(0)).cast("int").alias("days_late"),
         F.greatest(F.col("paid_amount") - F.col("paid_fact_amount"), F.lit(0)).cast("int").alias("shortfall"),
     )
-    per_payment = _keyed(notices).groupBy(*PAYMENT).agg(
+    per_payment = notices.groupBy(*PAYMENT).agg(
         F.count_distinct("notice_id").alias("attempts"),
         F.max("sent_ts").alias("last_attempt"),
         F.max((F.col("outcome") == "delivered").cast("int")).alias("delivered"),
@@ -48,7 +44,7 @@ def notice_effectiveness(notices: DataFrame, payments: DataFrame) -> DataFrame:
     """Per channel and outcome: notices sent, distinct payments they concern,
     how many of those are flagged and how many are unknown to the warehouse."""
     known = payments.select(*PAYMENT, F.col("status").alias("_flag"))
-    rows = _keyed(notices).distinct().join(known, PAYMENT, "left")
+    rows = notices.distinct().join(known, PAYMENT, "left")
     per_payment = rows.groupBy("channel", "outcome", *PAYMENT).agg(
         F.max(F.col("_flag").cast("int")).alias("flag"),
         F.max(F.col("_flag").isNull().cast("int")).alias("unknown"),

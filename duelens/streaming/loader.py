@@ -2,8 +2,8 @@
 
 Record files arrive in any order.  Each stream lands its micro-batches in a
 landing area (one partition per epoch, overwritten on replay, so a restarted
-query never lands a record twice) and then asks the warehouse to load every
-batch that is now complete and next in order.  The stream checkpoints hold
+query never lands a record twice).  Once all streams have taken in what has
+arrived, the warehouse loads every batch that is complete and next in order.  The stream checkpoints hold
 the progress through the input files; the warehouse load log holds the
 progress through batches.  No watermark is used: a record that arrives years
 after its due month is still loaded into that month.
@@ -12,7 +12,6 @@ after its due month is still loaded into that month.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,24 +51,13 @@ def _land(df: DataFrame, root: str, table: str, epoch: int) -> None:
     )
 
 
-def stream_table(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    root: str,
-    after_each: Callable[[], None],
-    glob: str | None = None,
-) -> None:
-    """Stream one delivered table's files into the landing area with an
-    available-now trigger; `after_each` runs after every landed micro-batch."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", 1)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source)
+def stream_table(spark: SparkSession, source_dir: str, table: str, root: str) -> None:
+    """Stream every new file of one delivered table, a single file or a folder
+    of part files, into the landing area with an available-now trigger."""
+    stream = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(os.path.join(source_dir, f"{table}.parquet"))
 
     def handle(df: DataFrame, epoch: int) -> None:
         _land(df, root, table, epoch)
-        after_each()
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -87,40 +75,24 @@ def stream_load_batches(spark: SparkSession, source_dir: str, root: str, tables=
     log without loading any batch twice."""
     wh = Warehouse(spark, os.path.join(root, "warehouse"))
     wh.init_warehouse()
-
-    def load_ready() -> None:
-        wh.load_all(landed_deliveries(spark, root))
-
     for table in tables:
-        stream_table(spark, source_dir, table, root, load_ready, glob=f"{table}.parquet")
-    load_ready()
+        stream_table(spark, source_dir, table, root)
+    wh.load_all(landed_deliveries(spark, root))
     return wh
 
 
 def stream_overdue_report(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Keep the published monthly report current while batches stream in:
     the report view reads the mart, which each completed batch extends."""
-    wh = Warehouse(spark, os.path.join(root, "warehouse"))
-    wh.init_warehouse()
-    published = {"done": False}
-
-    def load_ready() -> None:
-        if wh.load_all(landed_deliveries(spark, root)) and not published["done"]:
-            wh.publish_report()
-            published["done"] = True
-
-    for table in ENTITY_TABLES:
-        stream_table(spark, source_dir, table, root, load_ready, glob=f"{table}.parquet")
-    load_ready()
-    return wh.publish_report()
+    return stream_load_batches(spark, source_dir, root).publish_report()
 
 
 def stream_notification_candidates(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Maintain the open reminder list while payments and notices stream in.
 
     Borrowers and loans are read as they are; payments and notices land from
-    their streams, and after every micro-batch the candidate table is
-    rewritten from everything landed so far.  A delivered notice may arrive
+    their streams, and then the candidate table is rewritten from everything
+    landed so far.  A delivered notice may arrive
     before or after its payment."""
     from duelens.operators.acceptance import load_portfolio
     from duelens.plans.notices import notification_candidates
@@ -130,15 +102,11 @@ def stream_notification_candidates(spark: SparkSession, source_dir: str, root: s
     credits = read_table(spark, source_dir, "credits")
     out_path = os.path.join(root, "notification_candidates")
 
-    def refresh() -> None:
-        pays = landed(spark, root, "repayments")
-        notices = landed_notices(spark, root)
-        p = load_portfolio(Deliveries(borrowers, credits, pays))
-        notification_candidates(p.payments.kept, notices, p.core_borrowers()).write.mode("overwrite").parquet(out_path)
-
-    stream_table(spark, source_dir, "repayments", root, refresh, glob="repayments.parquet")
-    stream_table(spark, source_dir, "notices", root, refresh, glob="notices.parquet")
-    refresh()
+    for table in ("repayments", "notices"):
+        stream_table(spark, source_dir, table, root)
+    p = load_portfolio(Deliveries(borrowers, credits, landed(spark, root, "repayments")))
+    found = notification_candidates(p.payments.kept, landed_notices(spark, root), p.core_borrowers())
+    found.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

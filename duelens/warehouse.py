@@ -130,6 +130,11 @@ class Warehouse:
             return None
         return self.spark.read.option("basePath", p).parquet(p)
 
+    def _earlier(self, table: str, batch: int) -> DataFrame | None:
+        """Core rows of the batches before this one."""
+        rows = self._read("core", table)
+        return None if rows is None else rows.filter(F.col("batch") < batch)
+
     def init_warehouse(self) -> None:
         """Create the layer databases and publish the report view by name."""
         for db in self.databases.values():
@@ -279,7 +284,8 @@ class Warehouse:
         )
 
         # ---------------------------------------------------------- plan loans
-        core_loans = self._read("core", "loans")
+        # rows that an interrupted run of this batch has written don't count as known
+        core_loans = self._earlier("loans", batch)
         crecs = distinct_records(parts["loans"], CREDIT_COLUMNS).join(
             core_new.select("client_id", F.lit(True).alias("_client_ok")), "client_id", "left"
         )
@@ -301,7 +307,7 @@ class Warehouse:
         )
 
         # ---------------------------------------------------------- plan payments
-        core_pays = self._read("core", "payments")
+        core_pays = self._earlier("payments", batch)
         loans_after = new_loans.select(*LOAN_KEY, "paid_amount", "loan_amount", "loan_start_date", "loan_end_date")
         if core_loans is not None:
             loans_after = core_loans.select(*loans_after.columns).unionByName(loans_after)
@@ -405,18 +411,18 @@ class Warehouse:
         self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts, batch: int, counted: bool
     ) -> int:
         """Append this batch's new rows, with ids continuing after the table's
-        largest; returns how many when `counted`.  Planning already left out
+        largest; returns how many the batch has when `counted`.  Planning already left out
         keys loaded by earlier batches, so only this batch's own partition (a
         partial write of an interrupted run) is checked again -- partition
         pruning keeps that independent of the table's size."""
         target = self._read(layer, table)
         start = 1
+        rows = rows.checkpoint(eager=True)
+        n = rows.count() if counted else None
         if target is not None:
             mine = target.filter(F.col("batch") == batch).select(*key)
             rows = rows.join(mine, key, "left_anti")
             start = (target.agg(F.max("id")).first()[0] or 0) + 1
-        rows = rows.checkpoint(eager=True)
-        n = rows.count() if counted else None
         if n == 0:
             return 0
         # about half a million rows per numbering bucket, whatever the batch size
@@ -446,10 +452,8 @@ class Warehouse:
         loan_rows = loans.join(clients, "client_id")
         rows = pays.drop("id").join(loan_rows, LOAN_KEY)
         rows = rows.select(*MART_COLUMNS, "batch", F.year("payment_date").alias("due_year"))
-        n = rows.count()
-        if n:
-            self._append(rows, "mart", "data_mart", ["due_year", "batch"])
-        return n
+        self._append(rows, "mart", "data_mart", ["due_year", "batch"])
+        return self._read("mart", "data_mart").filter(F.col("batch") == batch).count()
 
     def load_all(self, deliveries: Deliveries, on_write: Callable[[str], None] | None = None) -> list[BatchSummary]:
         """Load every pending complete batch in numeric order, resuming after
