@@ -226,7 +226,7 @@ def notification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     from duelens.sources.tables import read_notices
 
     p = portfolio(spark, data_dir)
-    return run(p.payments.kept, read_notices(spark, data_dir), p.core_borrowers())
+    return run(p.payments.kept, read_notices(spark, data_dir), p.core_borrowers(), p.loans.kept)
 
 
 def notice_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def borrower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     p = portfolio(spark, data_dir)
-    return _checks().mart_drift(p.mart(), p.borrowers.history, p.core_borrowers(), p.last_batch)
+    return _checks().mart_drift(p.facts(), p.loans.kept, p.borrowers.history, p.core_borrowers(), p.last_batch)
 
 
 # ----------------------------------------------------------------- warehouse loads
@@ -331,7 +331,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _LOADED:
         _LOADED[key] = _warehouse(spark)
-    _LOADED[key].load_all(read_deliveries(spark, data_dir))
+    _LOADED[key].load_all(read_deliveries(spark, data_dir, every_file=True))
     return _LOADED[key]
 
 
@@ -354,7 +354,7 @@ def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every pending batch in order into a new warehouse."""
     from duelens.warehouse import summary_frame
 
-    return summary_frame(spark, _warehouse(spark).load_all(read_deliveries(spark, data_dir)))
+    return summary_frame(spark, _warehouse(spark).load_all(read_deliveries(spark, data_dir, every_file=True)))
 
 
 def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +436,7 @@ def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of batch 1 with lineage."""
     from duelens.sources.batches import read_batch_files as run
 
-    return run(read_deliveries(spark, data_dir), 1)
+    return run(read_deliveries(spark, data_dir, every_file=True), 1)
 
 
 # ----------------------------------------------------------------- parts and exports
@@ -547,7 +547,8 @@ def _units(spark: SparkSession, data_dir: str) -> DataFrame:
     from duelens.plans.modeling import loan_units
 
     p = portfolio(spark, data_dir)
-    return loan_units(p.loans.kept, p.payments.kept, p.core_borrowers())
+    # one row per loan, read many times while a model is fitted
+    return loan_units(p.loans.kept, p.payments.kept, p.core_borrowers()).checkpoint()
 
 
 def overdue_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

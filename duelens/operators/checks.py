@@ -370,11 +370,12 @@ DRIFT_COLUMNS = [
 ]
 
 
-def mart_drift(mart: DataFrame, history: DataFrame, current: DataFrame, last_batch) -> DataFrame:
+def mart_drift(facts: DataFrame, loans: DataFrame, history: DataFrame, current: DataFrame, last_batch) -> DataFrame:
     """Mart values frozen at load time that differ from the borrower's current ones.
 
     Differences are found once per (borrower, batch) on the small borrower
-    side; only then are they attached to the mart rows of that batch."""
+    side and go onto loans, then onto the mart rows (`facts`) of that loan and
+    batch, so a borrower with very many payments is no hot key."""
     cur = current.select("client_id", *[_as_text(c).alias(f"_c_{c}") for c in DRIFT_COLUMNS])
     then = borrowers_by_batch(history, last_batch).select(
         "client_id", F.col("as_of_batch").alias("batch"), *[_as_text(c).alias(f"_m_{c}") for c in DRIFT_COLUMNS]
@@ -388,7 +389,9 @@ def mart_drift(mart: DataFrame, history: DataFrame, current: DataFrame, last_bat
     drift = _explode_flags(diffs, flags).select(
         "client_id", "batch", "column_name", pick("_m_").alias("mart_value"), pick("_c_").alias("current_value")
     )
-    return mart.select("client_id", "loan_name", "payment_number", "batch").join(drift, ["client_id", "batch"]).select(
+    by_loan = loans.select("client_id", "loan_name").join(drift, "client_id")
+    rows = facts.select("client_id", "loan_name", "payment_number", "batch")
+    return rows.join(by_loan, ["client_id", "loan_name", "batch"]).select(
         "client_id", "loan_name", "payment_number", "column_name", "mart_value", "current_value"
     )
 

@@ -23,6 +23,11 @@ def in_range(mart: DataFrame, from_date=None, to_date=None, buckets: Iterable[st
     whose loan-size bucket is chosen; None means no bound / every bucket."""
     out = mart
     due = F.to_date("payment_date")
+    if "due_year" in mart.columns:  # the written mart has a folder for each year
+        if from_date is not None:
+            out = out.filter(F.col("due_year") >= F.year(F.lit(from_date).cast("date")))
+        if to_date is not None:
+            out = out.filter(F.col("due_year") <= F.year(F.lit(to_date).cast("date")))
     if from_date is not None:
         out = out.filter(due >= F.lit(from_date).cast("date"))
     if to_date is not None:

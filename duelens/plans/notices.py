@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from duelens.functions.columns import days_between
 
+LOAN = ["client_id", "loan_name"]
 PAYMENT = ["client_id", "loan_name", "payment_number"]
 
 
-def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers: DataFrame) -> DataFrame:
+def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Flagged payments with no delivered notice yet, with attempts so far.
 
     `payments` are accepted payments carrying the loan's `paid_amount`.
     Notices are reduced to one row per payment before any join, so repeated
-    log rows count once and the joins stay one-to-one.
+    log rows count once and the joins stay one-to-one.  Names and phones go
+    onto loans first: a borrower with very many payments is no hot key then.
     """
     flagged = payments.filter("status").select(
         *PAYMENT,
@@ -28,8 +30,8 @@ def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers:
         F.max((F.col("outcome") == "delivered").cast("int")).alias("delivered"),
     )
     open_ = flagged.join(per_payment, PAYMENT, "left").filter(F.coalesce(F.col("delivered"), F.lit(0)) == 0)
-    people = borrowers.select("client_id", "fio", "phone")
-    return open_.join(people, "client_id", "left").select(
+    people = loans.select(*LOAN).join(borrowers.select("client_id", "fio", "phone"), "client_id")
+    return open_.join(people, LOAN, "left").select(
         *PAYMENT,
         "fio",
         "phone",

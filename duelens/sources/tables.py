@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelens.schemas import RAW_SCHEMAS
+from duelens.schemas import ENTITY_FILES, RAW_SCHEMAS
+from duelens.sources.json_records import read_record_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform_columns(df, schema, name)
 
 
+def check_every_file(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise if a file of the table lacks a declared column or has another type.
+
+    Reading takes the columns from one file and fills in nulls where another
+    lacks them.  Only the file footers are read here.
+    """
+    files = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda file: conform_columns(spark.read.parquet(file), RAW_SCHEMAS[name], file), files))
+
+
 def conform_columns(df: DataFrame, schema, name: str) -> DataFrame:
     have = dict(df.dtypes)
     missing = [f.name for f in schema.fields if f.name not in have]
@@ -43,8 +56,25 @@ class Deliveries:
     credits: DataFrame
     repayments: DataFrame
 
+    def by_entity(self) -> dict[str, DataFrame]:
+        return {"clients": self.borrowers, "loans": self.credits, "payments": self.repayments}
+
+
+def read_part_folders(spark: SparkSession, root: str, arrays: bool = False) -> Deliveries:
+    """Deliveries from the record files part_K/{clients,loans,payments}_K.json under `root`."""
+    return Deliveries(
+        *(
+            read_record_files(spark, os.path.join(root, "part_*", f"{entity}_*.json"), RAW_SCHEMAS[table], arrays)
+            for entity, table in ENTITY_FILES.items()
+        )
+    )
+
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+def read_deliveries(spark: SparkSession, data_dir: str, every_file: bool = False) -> Deliveries:
+    """The delivered tables; with `every_file`, each of their files is checked for the declared columns."""
+    if every_file:
+        for name in ENTITY_FILES.values():
+            check_every_file(spark, data_dir, name)
     return Deliveries(
         borrowers=read_table(spark, data_dir, "borrowers"),
         credits=read_table(spark, data_dir, "credits"),

@@ -105,7 +105,7 @@ def stream_notification_candidates(spark: SparkSession, source_dir: str, root: s
     for table in ("repayments", "notices"):
         stream_table(spark, source_dir, table, root)
     p = load_portfolio(Deliveries(borrowers, credits, landed(spark, root, "repayments")))
-    found = notification_candidates(p.payments.kept, landed_notices(spark, root), p.core_borrowers())
+    found = notification_candidates(p.payments.kept, landed_notices(spark, root), p.core_borrowers(), p.loans.kept)
     found.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

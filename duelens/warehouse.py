@@ -28,7 +28,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duelens.functions.columns import batch_number
@@ -40,6 +40,8 @@ from duelens.schemas import (
     BORROWER_COLUMNS,
     CREDIT_COLUMNS,
     MART_COLUMNS,
+    NARROWED,
+    RAW_SCHEMAS,
     REPAYMENT_COLUMNS,
     REPORT_VIEW,
 )
@@ -56,6 +58,29 @@ TABLES = (
     ("mart", "data_mart"),
 )
 
+QUARANTINE_SCHEMA = (
+    "table_name string, file_name string, client_id bigint, record_key string, reason string, copies bigint, batch int"
+)
+
+
+def table_schema(layer: str, table: str) -> str:
+    """Columns and types of a warehouse table."""
+    types = {f.name: f.dataType.simpleString() for schema in RAW_SCHEMAS.values() for f in schema.fields}
+    types |= {name: kind for kinds in NARROWED.values() for name, kind in kinds.items()}
+    types |= {"id": "bigint", "status": "boolean", "load_ts": "timestamp_ntz", "due_year": "int", "batch": "int"}
+    columns = {
+        "clients": BORROWER_COLUMNS,
+        "loans": ("id", *CREDIT_COLUMNS),
+        "payments": ("id", *REPAYMENT_COLUMNS),
+        "data_mart": (*MART_COLUMNS, "due_year"),
+    }[table]
+    if layer == "staging":
+        columns = (*columns, "file_name", "load_ts")
+    elif table == "payments":
+        columns = (*columns, "status")
+    return ", ".join(f"{name} {types[name]}" for name in (*columns, "batch"))
+
+
 class LoadRefused(RuntimeError):
     """A batch that is out of order or incomplete; nothing was written."""
 
@@ -140,11 +165,11 @@ class Warehouse:
         for db in self.databases.values():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
-    def table(self, layer: str, table: str) -> DataFrame | None:
-        """Current contents of a warehouse table (snapshots: the latest batch)."""
+    def table(self, layer: str, table: str) -> DataFrame:
+        """Current contents of a warehouse table (snapshots: the latest batch); no rows before the first load."""
         df = self._read(layer, table)
         if df is None:
-            return None
+            return self.spark.createDataFrame([], table_schema(layer, table))
         if table == "clients":
             last = df.agg(F.max("batch")).first()[0]
             return df.filter(F.col("batch") == last)
@@ -219,24 +244,24 @@ class Warehouse:
         deliveries: Deliveries,
         batch: int,
         on_write: Callable[[str], None] | None = None,
+        files: list[Row] | None = None,
     ) -> list[BatchSummary]:
         """Load one batch through staging, core and mart.
 
+        `files` are the `delivered_files`, if they have been listed already.
         `on_write` is called with the table name after each write (progress
         reporting; raising from it stops the load there)."""
         last = self.last_loaded_batch()
         expected = 1 if last is None else last + 1
         if batch != expected:
             raise LoadRefused(f"batch {batch} refused: the next batch to load is {expected}")
+        own = [f for f in files or delivered_files(deliveries) if f["batch"] == batch]
+        read = {name: sum(f["records"] for f in own if f["entity"] == name) for name in deliveries.by_entity()}
+        # names, unlike batch numbers taken from them, are compared in the scan
         parts = {
-            "clients": with_batch(deliveries.borrowers).filter(F.col("batch") == batch),
-            "loans": with_batch(deliveries.credits).filter(F.col("batch") == batch),
-            "payments": with_batch(deliveries.repayments).filter(F.col("batch") == batch),
+            name: with_batch(df.filter(F.col("file_name").isin([f["file_name"] for f in own if f["entity"] == name])))
+            for name, df in deliveries.by_entity().items()
         }
-        read = {name: 0 for name in parts}
-        labelled = [df.select(F.lit(name).alias("entity")) for name, df in parts.items()]
-        for row in _union_all(labelled).groupBy("entity").count().collect():
-            read[row["entity"]] = row["count"]
         missing = [n for n, c in read.items() if c == 0]
         if missing:
             raise LoadRefused(f"batch {batch} refused: no {', '.join(missing)} file")
@@ -377,12 +402,7 @@ class Warehouse:
         self._refresh_published()
         notify("mart.data_mart")
 
-        seen = (
-            parts["clients"].select("file_name")
-            .unionByName(parts["loans"].select("file_name"))
-            .unionByName(parts["payments"].select("file_name"))
-            .distinct()
-        )
+        seen = self.spark.createDataFrame([(f["file_name"],) for f in own], "file_name string")
         refused = {name: 0 for name in read}
         tallies = _union_all(
             [
@@ -458,31 +478,30 @@ class Warehouse:
     def load_all(self, deliveries: Deliveries, on_write: Callable[[str], None] | None = None) -> list[BatchSummary]:
         """Load every pending complete batch in numeric order, resuming after
         the last loaded one and stopping at the first incomplete or missing one."""
-        found = discover_batches(deliveries).collect()
-        complete = {r["batch"]: r["complete"] for r in found}
+        files = delivered_files(deliveries)
         out: list[BatchSummary] = []
         nxt = (self.last_loaded_batch() or 0) + 1
-        while complete.get(nxt):
-            out.extend(self.load_batch(deliveries, nxt, on_write))
+        while len({f["entity"] for f in files if f["batch"] == nxt}) == len(deliveries.by_entity()):
+            out.extend(self.load_batch(deliveries, nxt, on_write, files))
             nxt += 1
         return out
 
-    def quarantine(self) -> DataFrame | None:
+    def quarantine(self) -> DataFrame:
         """Every refused record written by the loads, with its reason."""
-        return self._read("quarantine")
+        df = self._read("quarantine")
+        return self.spark.createDataFrame([], QUARANTINE_SCHEMA) if df is None else df
 
-    def load_summary(self) -> DataFrame | None:
+    def load_summary(self) -> DataFrame:
         """Per batch and entity: records read, refused and rows added, as recorded by each load."""
         df = self._read("load_summary")
         if df is None:
-            return None
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return df.select("batch", "entity", "records_read", "records_rejected", "rows_added")
 
     def row_counts(self) -> DataFrame:
         rows = []
         for layer, table in TABLES:
-            df = self.table(layer, table)
-            rows.append((layer, table, 0 if df is None else df.count()))
+            rows.append((layer, table, self.table(layer, table).count()))
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
@@ -506,6 +525,13 @@ def last_loaded_batch(file_names: DataFrame, column: str = "file_name") -> DataF
     return file_names.agg(F.max(n).cast("int").alias("last_batch"))
 
 
+def delivered_files(deliveries: Deliveries) -> list[Row]:
+    """(entity, file_name, records, batch) of every batch file; reads the file names only."""
+    names = [df.select(F.lit(entity).alias("entity"), "file_name") for entity, df in deliveries.by_entity().items()]
+    counted = _union_all(names).groupBy("entity", "file_name").agg(F.count(F.lit(1)).alias("records"))
+    return counted.withColumn("batch", batch_number("file_name")).where("batch IS NOT NULL").collect()
+
+
 def discover_batches(deliveries: Deliveries) -> DataFrame:
     """Delivered batch numbers in numeric order with the entity files each has."""
     def flags(df: DataFrame, name: str) -> DataFrame:

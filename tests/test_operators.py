@@ -160,7 +160,7 @@ def test_reminder_list(spark):
         "notice_id long, client_id long, loan_name string, payment_number int, channel string, sent_ts timestamp_ntz, outcome string",
     )
     people = spark.createDataFrame([(1, "Name", "+70000000000")], "client_id long, fio string, phone string")
-    got = {r.payment_number: r for r in notification_candidates(pays, notices, people).collect()}
+    got = {r.payment_number: r for r in notification_candidates(pays, notices, people, pays.select("client_id", "loan_name").distinct()).collect()}
     assert set(got) == {2, 3}
     assert (got[2].attempts, got[2].last_attempt, got[2].shortfall, got[2].days_late) == (2, t + dt.timedelta(days=1), 50, 0)
     assert (got[3].attempts, got[3].last_attempt, got[3].days_late) == (0, None, 8)
