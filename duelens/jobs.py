@@ -357,6 +357,18 @@ def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_frame(spark, _warehouse(spark).load_all(read_deliveries(spark, data_dir, every_file=True)))
 
 
+def load_part_folders(spark: SparkSession, root: str, arrays: bool = False) -> DataFrame:
+    """Load the record files part_K/{clients,loans,payments}_K.json under
+    `root` into a new warehouse, batch by batch, and return its mart.  Files
+    hold one record to a line or, with `arrays`, one JSON array."""
+    from duelens.schemas import MART_COLUMNS
+    from duelens.sources.tables import read_part_folders
+
+    wh = _warehouse(spark)
+    wh.load_all(read_part_folders(spark, root, arrays))
+    return wh.table("mart", "data_mart").select(*MART_COLUMNS)
+
+
 def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id each accepted payment got when its batch was loaded."""
     wh = loaded_warehouse(spark, data_dir)
