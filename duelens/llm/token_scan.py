@@ -1,6 +1,7 @@
 """Count documents and tokens in flat token files that have no index.
 
-A flat file is token ids as little-endian 32-bit integers, with an
+A flat file is token ids as integers of one width (`id_type`, as numpy names it:
+"<u4" by default, "<u2" or ">u2" for vocabularies of up to 65,536 ids), with an
 end-of-document id after each document.  Files are cut into blocks; numpy finds
 the end ids of each block at once.  A document that crosses blocks is stitched
 by a prefix scan over the blocks' summaries: how many ids came before, and where
@@ -16,19 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ID_BYTES = 4
+ID_TYPE = "<u4"
 BLOCK_IDS = 1 << 20
 
 
-def find_ends(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
+def find_ends(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOCK_IDS, id_type: str = ID_TYPE) -> DataFrame:
     """(file, block, n_ids, ends) of each block: the places of the end ids in it.  A file may hold up to 2 GB."""
-    size = F.octet_length("content")
-    first = F.sequence(F.lit(0), F.greatest(F.ceil(size / (block_ids * ID_BYTES)) - 1, F.lit(0)).cast("int"))
-    cut = F.transform(first, lambda i: F.substring(F.col("content"), i * block_ids * ID_BYTES + 1, F.lit(block_ids * ID_BYTES)))
+    width = block_ids * np.dtype(id_type).itemsize
+    first = F.sequence(F.lit(0), F.greatest(F.ceil(F.octet_length("content") / width) - 1, F.lit(0)).cast("int"))
+    cut = F.transform(first, lambda i: F.substring(F.col("content"), i * width + 1, F.lit(width)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(block.as_buffer(), "<u4") for block in batch.column("bytes")]
+            ids = [np.frombuffer(block.as_buffer(), id_type) for block in batch.column("bytes")]
             ends = [np.flatnonzero(x == end_id).astype(np.int32) for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("file"), batch.column("block"), pa.array([len(x) for x in ids], pa.int64()),
@@ -41,7 +42,9 @@ def find_ends(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOC
     return blocks.mapInArrow(scan, "file string, block int, n_ids long, ends array<int>")
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(
+    spark: SparkSession, path: str, end_id: int, block_ids: int = BLOCK_IDS, id_type: str = ID_TYPE
+) -> DataFrame:
     """One row per document of the files under `path`: file, place (from 0), start and n_tokens, both without end ids' own count.
 
     `start` is the document's first id in its file.  Ids after the last end id
@@ -49,7 +52,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_ids: int = B
     """
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = find_ends(spark, path, end_id, block_ids)
+    blocks = find_ends(spark, path, end_id, block_ids, id_type)
     shifted = (
         blocks.withColumn("offset", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
         .withColumn("last", F.lead("block").over(order).isNull())

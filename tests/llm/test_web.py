@@ -61,3 +61,10 @@ def test_documents_cross_blocks(spark, scratch):
     for block in (1, 4, 1000):
         rows = count_tokens(spark, scratch, 1 << 16, block).orderBy("place").collect()
         assert [r.n_tokens for r in rows] == [*lengths, 2]
+
+
+def test_documents_of_short_ids(spark, scratch):
+    with open(f"{scratch}/flat.bin", "wb") as file:
+        file.write(b"\xff\x7e\x7f\xff\xff\x7f\xff\x7f\0\x02\xff\x7f")  # the end id's bytes also stand across two ids
+    rows = count_tokens(spark, scratch, 0xFF7F, 2, ">u2").orderBy("place").collect()
+    assert [(r.start, r.n_tokens) for r in rows] == [(0, 2), (3, 0), (4, 1)]
