@@ -208,6 +208,11 @@ def overdue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _credit().overdue_as_of(p.loans.kept, p.payments.kept)
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = portfolio(spark, data_dir)
+    return _credit().delinquency_roll_rates(p.loans.kept, p.payments.kept)
+
+
 def loan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     p = portfolio(spark, data_dir)
     return _credit().loan_reconciliation(p.loans.kept, p.payments.kept)
@@ -237,6 +242,14 @@ def notice_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(read_notices(spark, data_dir), p.payments.kept)
 
 
+def notice_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duelens.plans.notices import notice_response as run
+    from duelens.sources.tables import read_notices
+
+    p = portfolio(spark, data_dir)
+    return run(read_notices(spark, data_dir), p.payments.kept)
+
+
 # ----------------------------------------------------------------- data quality
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelens.functions.columns import due_date, share_pct
@@ -33,6 +33,8 @@ SCORECARD = {
     "family_status": {"В браке": 2, "Не в браке": 3},
 }
 HIGH_RISK_POINTS = 30
+# Last day past due of each collections bucket; later ones are "90+".
+DAYS_PAST_DUE_BUCKETS = [(30, "1-30"), (60, "31-60"), (90, "61-90")]
 
 
 def _date(v) -> Column:
@@ -186,6 +188,62 @@ def overdue_as_of(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) ->
     )
 
 
+def days_past_due_bucket(days: Column) -> Column:
+    """Collections bucket of a loan that is `days` past its oldest unpaid due date."""
+    label = F.when(days <= 0, F.lit("current"))
+    for last, name in DAYS_PAST_DUE_BUCKETS:
+        label = label.when(days <= last, F.lit(name))
+    return label.otherwise(F.lit("90+"))
+
+
+def delinquency_roll_rates(loans: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How loans move between days-past-due buckets from one month's end to the next.
+
+    Each loan's instalments are gathered once, as (due, paid) dates, and its
+    state at every month end is worked out from them in place; only the counts
+    of moves are shuffled after that.  A loan takes part from the first month
+    end with something due, and stays in after its last instalment.
+    """
+    paid = payments.select(
+        *LOAN, F.col("payment_number").cast("int").alias("payment_number"), F.to_date("payment_fact_date").alias("paid")
+    )
+    # the last month end that isn't after `as_of`
+    last_end = F.date_sub(F.trunc(F.date_add(_date(as_of), 1), "month"), 1)
+    per_loan = (
+        payment_schedule(loans)
+        .filter(F.col("due_date") <= last_end)
+        .join(paid, PAYMENT, "left")
+        .groupBy(*LOAN)
+        .agg(F.min("due_date").alias("first_due"), F.collect_list(F.struct("due_date", "paid")).alias("instalments"))
+        .filter(F.last_day("first_due") < last_end)
+    )
+
+    def bucket_on(day: Column) -> Column:
+        open_ = F.filter("instalments", lambda i: (i["due_date"] <= day) & (i["paid"].isNull() | (i["paid"] > day)))
+        oldest = F.array_min(F.transform(open_, lambda i: i["due_date"]))
+        return days_past_due_bucket(F.coalesce(F.datediff(day, oldest), F.lit(0)))
+
+    months = F.sequence(F.trunc("first_due", "month"), F.trunc(last_end, "month"), F.expr("INTERVAL 1 MONTH"))
+    states = per_loan.select(months.alias("months"), F.transform(months, lambda m: bucket_on(F.last_day(m))).alias("buckets"))
+    moves = states.select(
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.size("months") - 1),
+                lambda i: F.struct(
+                    F.get("months", i).alias("month"),
+                    F.get("buckets", i - 1).alias("from_bucket"),
+                    F.get("buckets", i).alias("to_bucket"),
+                ),
+            )
+        ).alias("move")
+    ).select("move.*")
+    counted = moves.groupBy("month", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    of_bucket = F.sum("loans").over(Window.partitionBy("month", "from_bucket"))
+    return counted.withColumn("_all", of_bucket).select(
+        "month", "from_bucket", "to_bucket", "loans", share_pct("loans", "_all").alias("pct_of_from")
+    )
+
+
 def loan_reconciliation(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Per loan: instalments received, outside the term and missing, and how
     the instalments add up against the principal."""
@@ -253,6 +311,7 @@ def overdue_by_risk_band(mart: DataFrame, borrowers: DataFrame, as_of=DEFAULT_AS
 __all__ = [
     "age_band",
     "client_age",
+    "delinquency_roll_rates",
     "high_risk_clients",
     "loan_reconciliation",
     "loan_terms",

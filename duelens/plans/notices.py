@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duelens.functions.columns import days_between
+from duelens.functions.columns import days_between, share_pct
 
 LOAN = ["client_id", "loan_name"]
 PAYMENT = ["client_id", "loan_name", "payment_number"]
@@ -65,3 +65,34 @@ def notice_effectiveness(notices: DataFrame, payments: DataFrame) -> DataFrame:
     return notice_counts.join(payment_counts, on, "inner").select(
         notice_counts["channel"], notice_counts["outcome"], "notices", "payments", "flagged_payments", "unknown_payments"
     )
+
+
+def notice_response(notices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Do borrowers pay the next instalment properly after a notice about an overdue one?
+
+    Counts flagged payments that have a next one, by whether a notice reached
+    the borrower before that next payment was due, and by the first such
+    notice's channel.
+    """
+    in_loan = Window.partitionBy(*LOAN).orderBy("payment_number")
+    following = F.lead(F.struct("payment_number", "payment_date", "status")).over(in_loan)
+    units = (
+        payments.select(*PAYMENT, "payment_date", "status")
+        .withColumn("next", following)
+        .filter(F.col("status") & (F.col("next.payment_number") == F.col("payment_number").cast("int") + 1))
+        .select(*PAYMENT, F.col("next.payment_date").alias("next_due"), F.col("next.status").alias("next_flag"))
+    )
+    delivered = notices.filter(F.col("outcome") == "delivered").select(*PAYMENT, "notice_id", "sent_ts", "channel")
+    first = (
+        units.select(*PAYMENT, "next_due")
+        .join(delivered, PAYMENT)
+        .filter(F.col("sent_ts") < F.col("next_due"))
+        .groupBy(*PAYMENT)
+        .agg(F.min(F.struct("sent_ts", "notice_id", "channel")).alias("notice"))
+    )
+    per_group = (
+        units.join(first, PAYMENT, "left")
+        .groupBy(F.col("notice").isNotNull().alias("notified"), F.col("notice.channel").alias("channel"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.count(F.when(F.col("next_flag"), F.lit(1))).alias("next_overdue"))
+    )
+    return per_group.withColumn("pct_next_overdue", share_pct("next_overdue", "payments"))

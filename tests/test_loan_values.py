@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from duelens.plans import credit, report
+from duelens.plans import credit, notices, report
 
 LOANS = "client_id long, loan_name string, loan_amount int, loan_start_date timestamp_ntz, loan_end_date timestamp_ntz, payment_numbers smallint, paid_amount int"
 PAYMENTS = "client_id long, loan_name string, payment_number smallint, payment_fact_date timestamp_ntz, paid_fact_amount int"
@@ -73,3 +73,36 @@ def test_trend_sums_before_it_divides(spark):
     monthly = spark.createDataFrame(rows, "period date, loan_amount_bucket string, total_loans long, total_overdue_loans long")
     assert [tuple(r) for r in report.overdue_trend(monthly).collect()] == [(dt.date(2024, 1, 1), 8, 2, Decimal("25.00"))]
     assert report.overdue_trend(monthly, from_month="2024-02-01").count() == 0
+
+
+def test_roll_rates(loans, payments):
+    # due on 31 January (paid a day later), 29 February (never) and 31 March (paid early)
+    found = sorted(tuple(r) for r in credit.delinquency_roll_rates(loans, payments, dt.date(2024, 6, 29)).collect())
+    whole = Decimal("100.00")
+    assert found == [
+        (dt.date(2024, 2, 1), "current", "current", 1, whole),
+        (dt.date(2024, 3, 1), "current", "31-60", 1, whole),
+        (dt.date(2024, 4, 1), "31-60", "61-90", 1, whole),
+        (dt.date(2024, 5, 1), "61-90", "90+", 1, whole),
+    ]
+    assert credit.delinquency_roll_rates(loans, payments, dt.date(2024, 1, 31)).count() == 0
+
+
+def test_response_to_notices(spark):
+    # all but payment 3 are flagged; 4 and 7 have no next one
+    flags = {1: True, 2: True, 3: False, 4: True, 6: True, 7: True}
+    paid = spark.createDataFrame(
+        [(1, "A", n, day(n, 10), flag) for n, flag in flags.items()],
+        "client_id long, loan_name string, payment_number smallint, payment_date timestamp_ntz, status boolean",
+    )
+    log = spark.createDataFrame(
+        [
+            (5, 1, "A", 1, "sms", day(1, 20), "delivered"), (4, 1, "A", 1, "email", day(1, 20), "delivered"),
+            (4, 1, "A", 1, "email", day(1, 20), "delivered"), (1, 1, "A", 1, "call", day(1, 15), "failed"),
+            (6, 1, "A", 2, "sms", day(3, 10), "delivered"), (7, 1, "A", 6, None, day(6, 20), "delivered"),
+        ],
+        "notice_id long, client_id long, loan_name string, payment_number int, channel string, sent_ts timestamp_ntz, outcome string",
+    )
+    assert sorted((tuple(r) for r in notices.notice_response(log, paid).collect()), key=str) == [
+        (False, None, 1, 0, Decimal("0.00")), (True, "email", 1, 1, Decimal("100.00")), (True, None, 1, 1, Decimal("100.00")),
+    ]
