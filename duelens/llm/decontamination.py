@@ -1,11 +1,13 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
 The index stores a posting (text, position) for every training word that a
-benchmark uses.  For each window of benchmark words the rarest word's postings
-give the possible places; the offset-adjusted postings of the window's other
-words are intersected with them.  Windows with all words in place are exact
-phrases; with most in place, near ones.  All steps are joins and aggregations
-on evenly spread keys, run by Spark's own operators.
+benchmark uses, with a hash of the word after it.  A window of benchmark words
+is looked up by pairs of neighbouring words: as one changed word breaks one of
+its separate pairs at most, looking up one pair more than words may change finds
+every near match, and the rarest pairs give few places.  There the offset-adjusted
+postings of the words around are intersected.  Windows with all words in place are
+exact phrases; with most in place, near ones.  All steps are joins and
+aggregations on evenly spread keys, run by Spark's own operators.
 """
 
 from __future__ import annotations
@@ -40,30 +42,43 @@ def benchmark_terms(benchmark: DataFrame, id_col: str = "item_id", text_col: str
 
 
 def build_index(docs: DataFrame, terms: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write and return the postings (row, pos, term) of every word of `docs` that `terms` (term, word) has."""
+    """Write and return the postings (row, pos, term, next) of every word of `docs` that `terms` (term, word) has."""
     spark = docs.sparkSession
     text = docs[text_col]
+    cut = docs.select(row_key(docs[id_col], text).alias("row"), cut_words(text).alias("raw"))
+    after = F.slice("raw", 2, (1 << 31) - 1).alias("after")
+    words = cut.select("row", "raw", after).select("row", F.posexplode(F.arrays_zip("raw", "after")).alias("pos", "pair"))
+    words = words.select("row", "pos", "pair.raw", "pair.after")
     # words are looked up in lower case; only A-Z may differ, which the second condition makes sure of
-    words = docs.select(row_key(docs[id_col], text).alias("row"), F.posexplode(cut_words(text)).alias("pos", "raw"))
     known = terms.withColumn("folded", F.lower("word"))
     same = (F.col("raw") == F.col("word")) | (F.translate("raw", UPPER, LOWER) == F.col("word"))
-    words.join(known, (F.lower("raw") == F.col("folded")) & same).select("row", "pos", "term").write.parquet(path)
+    words.join(known, (F.lower("raw") == F.col("folded")) & same).select(
+        "row", "pos", "term", F.hash(F.translate("after", UPPER, LOWER)).alias("next")
+    ).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def rarest_places(items: DataFrame, terms: DataFrame, index: DataFrame) -> DataFrame:
-    """The places (item, place, term) whose word is the rarest of some window, with the first and last such window."""
-    counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    numbered = terms.join(counts, "term", "left").select("word", "term", F.coalesce("n", F.lit(0)).alias("n"))
-    placed = items.select("item_id", "terms", F.posexplode("terms").alias("place", "word")).join(numbered, "word")
-    last = F.greatest(F.size("terms") - WINDOW, F.lit(0))
-    window = F.explode(F.sequence(F.greatest(F.col("place") - WINDOW + 1, F.lit(0)), F.least(F.col("place"), last)))
+def place_terms(items: DataFrame, terms: DataFrame) -> DataFrame:
+    """(entry, item_id, n_terms, size, place, term, next): each item's words by place; `size` is that of its windows."""
+    n_terms = F.size("terms")
+    placed = items.select(F.xxhash64("item_id", "terms").alias("entry"), "item_id", "terms", F.posexplode("terms").alias("place", "word"))
+    return placed.join(terms, "word").select(
+        "entry", "item_id", n_terms.alias("n_terms"), F.least(n_terms, F.lit(WINDOW)).alias("size"), "place", "term",
+        F.hash(F.get("terms", F.col("place") + 1)).alias("next"),
+    )
+
+
+def rarest_pairs(places: DataFrame, index: DataFrame) -> DataFrame:
+    """The places whose word and next word are among the rarest separate pairs of a window, one more than words may change."""
+    pairs = places.where(F.col("place") < F.col("n_terms") - 1)
+    counts = index.join(pairs.select("term", "next").distinct(), ["term", "next"]).groupBy("term", "next").agg(F.count(F.lit(1)).alias("n"))
+    place, last = F.col("place"), F.col("n_terms") - F.col("size")
+    windows = F.sequence(place, F.greatest(place - F.col("size") + 2, place % 2), F.lit(-2))
+    rank = F.row_number().over(Window.partitionBy("entry", "window").orderBy(F.coalesce("n", F.lit(0)), "place"))
     return (
-        placed.select("item_id", "terms", "place", "term", "n", window.alias("window"))
-        .groupBy("item_id", "terms", "window").agg(F.min(F.struct("n", "place", "term")).alias("rarest"))
-        .where(F.col("rarest.n") > 0)  # else no text has the whole window
-        .groupBy("item_id", "terms", "rarest.place", "rarest.term")
-        .agg(F.min("window").alias("from"), F.max("window").alias("to"))
+        pairs.join(counts, ["term", "next"], "left").withColumn("window", F.explode(windows)).where(F.col("window") <= last)
+        .withColumn("rank", rank).where(F.col("rank") <= F.greatest(F.col("size") - NEAR_WORDS, F.lit(0)) + 1)
+        .where("n > 0").select("entry", "n_terms", "size", "place", "term", "next").distinct()
     )
 
 
@@ -71,40 +86,39 @@ def match_windows(index: DataFrame, items: DataFrame, terms: DataFrame) -> DataF
     """(row, item_id, start, size, exact): places where a window's words stand in order, all or NEAR_WORDS of them."""
     spark = index.sparkSession
     folder = scratch_path(spark, "benchmark-search")
-    rarest_places(items, terms, index).write.parquet(f"{folder}/rarest")
-    rarest = spark.read.parquet(f"{folder}/rarest")
-    numbers = terms.select("word", F.col("term").alias("wanted"))
-
-    # the words expected around each place, as offsets from it
-    around = F.slice("terms", F.col("from") + 1, F.col("to") - F.col("from") + WINDOW)
-    rarest.select(
-        "item_id", "term", "place", "from", "to", F.size("terms").alias("n_terms"), F.posexplode(around).alias("i", "word")
-    ).join(numbers, "word").withColumn("offset", F.col("from") + F.col("i") - F.col("place")).groupBy(
-        "term", "item_id", "place", "from", "to", "n_terms"
-    ).agg(F.collect_list(F.struct("offset", "wanted")).alias("around")).write.parquet(f"{folder}/around")
-    search = spark.read.parquet(f"{folder}/around")
-
-    candidates = index.join(search, "term").select(
-        "row", "item_id", "place", "from", "to", "n_terms", F.col("pos").alias("at"), F.explode("around").alias("next")
+    # written tables have known sizes, so they are copied to executors only if small
+    place_terms(items, terms).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    rarest_pairs(places, index).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+
+    # an item laid over a text so that a pair meets its like; all windows with the pair are compared
+    around = F.sequence(
+        F.greatest(F.col("place") - F.col("size") + 2, F.lit(0)), F.least(F.col("place") + F.col("size") - 1, F.col("n_terms") - 1)
     )
-    expected = candidates.select(
-        "row", "item_id", "place", "from", "to", "n_terms", "at",
-        (F.col("at") + F.col("next.offset")).alias("pos"), F.col("next.wanted").alias("term"),
+    expected = (
+        index.join(pairs, ["term", "next"])
+        .groupBy("row", "entry", (F.col("pos") - F.col("place")).alias("shift")).agg(F.collect_set(around).alias("around"))
+        .select("row", "entry", "shift", F.explode(F.array_distinct(F.flatten("around"))).alias("place"))
+        .join(places.drop("next"), ["entry", "place"]).withColumn("pos", F.col("shift") + F.col("place"))
     )
+    overlay = ["row", "entry", "item_id", "shift", "n_terms", "size"]
+    least = F.least(F.col("size"), F.lit(NEAR_WORDS))
     in_place = (
-        expected.join(index, ["row", "pos", "term"])
-        .groupBy("row", "item_id", "place", "from", "to", "n_terms", "at")
-        .agg(F.collect_set(F.col("pos") - F.col("at") + F.col("place")).alias("places"))
-        .where(F.size("places") >= F.least(F.lit(NEAR_WORDS), F.col("n_terms")))
+        expected.join(index.drop("next"), ["row", "pos", "term"])
+        .groupBy(*overlay).agg(F.collect_set("place").alias("places")).where(F.size("places") >= least)
+        .select(*overlay, F.explode("places").alias("place"))
     )
-    size = F.least(F.lit(WINDOW), F.col("n_terms"))
-    windows = in_place.withColumn("window", F.explode(F.sequence("from", "to"))).withColumn(
-        "found", F.size(F.array_intersect("places", F.sequence("window", F.col("window") + size - 1)))
+    windows = F.sequence(
+        F.greatest(F.col("place") - F.col("size") + 1, F.lit(0)), F.least(F.col("place"), F.col("n_terms") - F.col("size"))
     )
-    return windows.where(F.col("found") >= F.least(F.lit(NEAR_WORDS), size)).select(
-        "row", "item_id", (F.col("at") - F.col("place") + F.col("window")).alias("start"), size.alias("size"),
-        (F.col("found") == size).alias("exact"),
+    found = (
+        in_place.select(*overlay, F.explode(windows).alias("window"))
+        .groupBy(*overlay, "window").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least)
+        .select("row", "item_id", (F.col("shift") + F.col("window")).alias("start"), "size", (F.col("found") == F.col("size")).alias("exact"))
     )
+    single = index.join(places.where("n_terms = 1").drop("next"), "term")
+    return found.union(single.select("row", "item_id", F.col("pos").alias("start"), "size", F.lit(True)))
 
 
 def search_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -125,6 +125,35 @@ def test_benchmark_passages(spark, docs):
     same(decontamination.contamination_report(docs, benchmark).drop("n_near"), [(i, *find(t)) for i, t in ROWS])
 
 
+def test_benchmark_passages_with_changed_words(spark):
+    passage, common = prose(5, 14), prose(6, 40)
+    items = [(1, " ".join(passage)), (2, " ".join(passage[:9])), (3, "alone"), (4, " ".join(passage[3:11]))]
+    texts = [" ".join(passage)]
+    for changed in ([0], [4], [9], [4, 5], [3, 8], [0, 13], [2, 5, 8], [1, 4, 7, 10], [6, 7, 8], [3, 4, 12]):
+        texts.append(" ".join([*common, *("other" if k in changed else w for k, w in enumerate(passage)), *common]))
+    # all words but the fifth are common, so the fifth is the rarest of every window that has it
+    texts += [" ".join(w for w in passage if w != passage[4])] * 5 + ["It stood ALONE."]
+
+    def near(text):
+        words, n = re.findall(PLAIN, lower(text)), 0
+        for _, item in items:
+            wanted, best = item.split(), 0
+            size = min(10, len(wanted))
+            for k in range(len(wanted) - size + 1):
+                for at in range(1 - size, len(words)):
+                    same_words = sum(0 <= at + i < len(words) and words[at + i] == wanted[k + i] for i in range(size))
+                    best = max(best, same_words if same_words >= min(8, size) else 0)
+            n += 0 < best < size
+        return n
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    report = decontamination.contamination_report(frame, spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(i, near(t)) for i, t in enumerate(texts)]
+    assert sum(n for _, n in expected) > 8
+    same(report.select("doc_id", "n_near"), expected)
+    assert {r.doc_id for r in report.where("contaminated").collect()} >= {0, len(texts) - 1}
+
+
 def test_license_phrases():
     texts = ["cc by nc cc by nc", "Apache License, Version 2.0, under the MIT license", "under the mit", None, "the GNU General Public License"]
     scanner = licenses.LicenseScanner(licenses.NOTICES, licenses.PHRASES)
