@@ -3,16 +3,20 @@
 One generalised suffix automaton holds every word sequence of the known
 notices.  A text is streamed through it word by word; the automaton gives, at
 each word, the longest run ending there that some notice contains.  Runs of a
-few words or more are chained along each notice, allowing small gaps, and a
-notice whose words are mostly covered labels the text.  Fixed short phrases are
-read off the same stream.  Only stretches of words that the notices use at all
+few words or more are chained along each notice, allowing small gaps.  A notice
+whose words are mostly covered labels the text, if the words that tell its licence
+from others stand unbroken; of notices on the same words the one with most words
+counts.  Fixed short phrases are read off the same stream.  Only stretches of words that the notices use at all
 can match, so the rest of a text is skipped with numpy.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +33,46 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Usual wording of licence notices, by label.
+GNU = (
+    ("gpl-2", "GNU General Public License", "2"), ("gpl-3", "GNU General Public License", "3"),
+    ("lgpl-2", "GNU Library General Public License", "2"), ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    ("lgpl-3", "GNU Lesser General Public License", "3"), ("agpl-3", "GNU Affero General Public License", "3"),
+)
+GNU_WORDING = (
+    "you can redistribute it and/or modify it under the terms of the {NAME} as published by the Free Software Foundation,"
+    " either {version V of the License}, or (at your option) any later version",
+    "you can redistribute it and/or modify it under the terms of the {NAME} as published by the Free Software Foundation,"
+    " {version V}",
+    "under the terms of the {NAME, version V}",
+    "licensed under the {NAME, version V}",
+    "licensed under the {NAME vV}",
+    # the head of the licence itself
+    "{NAME Version V} Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this"
+    " license document, but changing it is not allowed",
+)
+CREATIVE_COMMONS = {
+    "by": ("Attribution",), "nc": ("NonCommercial", "Non-Commercial"), "sa": ("ShareAlike", "Share Alike"),
+    "nd": ("NoDerivatives", "NoDerivs"),
+}
+CREATIVE_COMMONS_WORDING = (
+    "licensed under a Creative Commons {NAME 4.0} International License",
+    "licensed under a Creative Commons {NAME 3.0} Unported License",
+    "licensed under a {Creative Commons NAME License}",
+)
+
+
+def family_notices() -> Iterator[tuple[str, str]]:
+    """Notices of the GNU and Creative Commons licences, which share their wording."""
+    for (label, name, version), wording in product(GNU, GNU_WORDING):
+        yield label, wording.replace("NAME", name).replace("V}", version + "}").replace("V of", f"{version} of")
+    for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
+        for version in ("4.0", "3.0"):
+            yield f"cc-{kind}", f"Licensed under {{CC {kind} {version}}}"
+        for names, wording in product(product(*(CREATIVE_COMMONS[part] for part in kind.split("-"))), CREATIVE_COMMONS_WORDING):
+            yield f"cc-{kind}", wording.replace("NAME", "-".join(names))
+
+
+# Usual wording of licence notices, by label; words in braces must stand unbroken.
 NOTICES = (
     (
         "mit",
@@ -38,27 +81,24 @@ NOTICES = (
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
         " the Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the {MIT License}"),
     (
         "apache-2",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in"
         " compliance with the License. You may obtain a copy of the License at",
     ),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2", "Licensed under the {Apache License, Version 2.0}"),
     (
-        "gpl-3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
-        " the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "apache-2",
+        "{Apache License Version 2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,"
+        " REPRODUCTION, AND DISTRIBUTION",
     ),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
     ),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    *family_notices(),
 )
 
 MIN_RUN = 4  # words in a run that counts towards a notice
@@ -79,11 +119,21 @@ def notice_words(text: str) -> list[str]:
 
 
 class Run(NamedTuple):
-    """A run of a text's words found in notices: last word + 1, length and automaton state."""
+    """Words of a text, from `start` to before `end`, that one notice has up to before its word `place`."""
 
+    notice: int
+    start: int
     end: int
-    length: int
-    state: int
+    place: int
+
+
+class Span(NamedTuple):
+    """Words of a text that a notice or phrase covers: how many, the share of the notice, and the runs they make."""
+
+    words: int
+    share: float
+    label: str
+    runs: tuple[tuple[int, int], ...]
 
 
 class SuffixAutomaton:
@@ -149,6 +199,11 @@ class LicenseScanner:
     def __init__(self, notices: tuple[tuple[str, str], ...], phrases: dict[str, str]) -> None:
         self.labels = [label for label, _ in notices]
         sequences = [notice_words(text) for _, text in notices]
+        # first and last word + 1 of the words in braces
+        self.fixed = [
+            [(len(notice_words(text[: m.start()])), len(notice_words(text[: m.end()]))) for m in re.finditer(r"\{.*?\}", text)]
+            for _, text in notices
+        ]
         self.sizes = [len(x) for x in sequences]
         self.phrases = [(notice_words(text), label) for text, label in phrases.items()]
         everything = sequences + [words for words, _ in self.phrases]
@@ -156,6 +211,9 @@ class LicenseScanner:
         number = {word: i for i, word in enumerate(vocabulary)}
         self.vocabulary = pa.array([word.encode() for word in vocabulary], pa.large_binary())
         self.automaton = SuffixAutomaton([[number[w] for w in words] for words in everything])
+        # a long run of one notice can hide a shorter one of another, so stretches with runs are matched with each alone
+        self.alone = [SuffixAutomaton([[number[w] for w in words]]) for words in sequences]
+        self.runs = lru_cache(10_000)(self._runs)  # the same notices stand in many texts
         self.least = min([MIN_RUN, *(len(words) for words, _ in self.phrases)])
         # phrases that end wherever a run of this state ends, if the run is as long; shorter suffixes have more
         self.endings: list[set[tuple[int, str]]] = [set() for _ in self.automaton.places]
@@ -167,33 +225,58 @@ class LicenseScanner:
                 and self.automaton.length[suffix] < len(words) <= self.automaton.length[state]
             }
 
-    def scan(self, ids: list[int], offset: int) -> tuple[list[tuple[int, str]], list[Run]]:
-        """Phrases (first word, label) and maximal runs in a stretch of known words that begins at `offset`."""
-        found, runs = [], []
-        before = Run(offset, 0, 0)
+    def scan(self, ids: list[int], offset: int) -> tuple[list[tuple[int, int, str]], list[Run]]:
+        """Phrases (first word, words, label) and runs in a stretch of known words that begins at `offset`."""
+        found, longest = [], 0
         for i, (length, state) in enumerate(self.automaton.stream(ids), offset + 1):
-            if length <= before.length and before.length >= MIN_RUN:
-                runs.append(before)
-            found += [(i - size, label) for size, label in self.endings[state] if size <= length]
-            before = Run(i, length, state)
-        if before.length >= MIN_RUN:
-            runs.append(before)
-        return found, runs
-
-    def covered(self, runs: list[Run]) -> dict[str, float]:
-        """Per label, the largest share of one of its notices that a chain of runs covers."""
-        ends: dict[int, list[tuple[int, int, int]]] = defaultdict(list)  # per notice: chain's end in text, in notice, words
-        best: dict[str, float] = defaultdict(float)
-        for run in runs:
-            for notice, place in self.automaton.places[run.state]:
-                if notice >= len(self.labels):
-                    continue
-                start, begin = run.end - run.length, place - run.length
-                chains = ends[notice] = [c for c in ends[notice] if start - c[0] <= MAX_GAP]
-                words = run.length + max((c[2] - max(0, c[1] - begin, c[0] - start) for c in chains if c[1] < place), default=0)
-                chains.append((run.end, place, words))
-                best[self.labels[notice]] = max(best[self.labels[notice]], min(1.0, words / self.sizes[notice]))
-        return best
+            found += [(i - size, size, label) for size, label in self.endings[state] if size <= length]
+            longest = max(longest, length)
+        if longest < MIN_RUN:
+            return found, []
+        return found, [Run(k, start + offset, end + offset, place) for k, start, end, place in self.runs(tuple(ids))]
+
+    def _runs(self, ids: tuple[int, ...]) -> list[Run]:
+        """The longest runs of each notice in a stretch of words."""
+        runs = []
+        for k, automaton in enumerate(self.alone):
+            end = length = state = 0
+            for i, (longer, following) in enumerate([*automaton.stream(ids), (0, 0)], 1):
+                if longer <= length and length >= MIN_RUN:
+                    runs += [Run(k, end - length, end, place) for _, place in sorted(automaton.places[state])]
+                end, length, state = i, longer, following
+        return runs
+
+    def chain(self, runs: list[Run]) -> tuple[list[Span], float]:
+        """Spans of notices that chains of runs cover well enough, and the largest share of any notice covered."""
+        chains: dict[int, list[tuple]] = defaultdict(list)  # per notice: end in text, in notice, words, fixed words met, runs
+        spans, best = [], 0.0
+        for notice, start, end, place in runs:
+            begin = place - (end - start)
+            met = frozenset(k for k, (a, b) in enumerate(self.fixed[notice]) if begin <= a and b <= place)
+            open_ = chains[notice] = [c for c in chains[notice] if start - c[0] <= MAX_GAP]
+            longer = [
+                (c[2] - max(0, c[1] - begin, c[0] - start) + end - start, met | c[3], (*c[4], (start, end)))
+                for c in open_ if c[1] < place and c[0] < end
+            ]
+            words, met, path = max([(end - start, met, ((start, end),)), *longer], key=lambda c: (len(c[1]), c[0]))
+            open_.append((end, place, words, met, path))
+            share = min(1.0, words / self.sizes[notice])
+            best = max(best, share)
+            if share >= MIN_COVER and len(met) == len(self.fixed[notice]):
+                spans.append(Span(words, share, self.labels[notice], path))
+        return spans, best
+
+
+def winners(spans: list[Span]) -> list[Span]:
+    """Spans in order of place, each word counted for the span with most words alone."""
+    taken: set[int] = set()
+    kept = []
+    for span in sorted(spans, key=lambda s: (-s.words, -s.share, s.runs, s.label)):
+        words = {i for start, end in span.runs for i in range(start, end)}
+        if taken.isdisjoint(words):
+            taken |= words
+            kept.append(span)
+    return sorted(kept, key=lambda s: s.runs)
 
 
 def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
@@ -211,7 +294,7 @@ def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
     starts = np.flatnonzero(known & fresh)
     stops = np.flatnonzero(known & np.append(fresh[1:] | ~known[1:], True)) + 1
     long_enough = stops - starts >= scanner.least
-    found: dict[int, list[tuple[int, str]]] = defaultdict(list)
+    found: dict[int, list[tuple[int, int, str]]] = defaultdict(list)
     runs: dict[int, list[Run]] = defaultdict(list)
     for start, stop in zip(starts[long_enough].tolist(), stops[long_enough].tolist(), strict=True):
         at = int(row[start])
@@ -220,16 +303,16 @@ def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
         runs[at] += matches
     out: dict[str, list] = {name: [] for name in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")}
     for at, n_words in enumerate(np.diff(words.first).tolist()):
-        places, cover = found.get(at, []), scanner.covered(runs[at]) if at in runs else {}
-        base = {label for _, label in places}
-        more = {label for label, share in cover.items() if share >= MIN_COVER}
+        places = found.get(at, [])
+        spans, best = scanner.chain(sorted(runs.get(at, []), key=lambda r: r.end))
+        spans = winners([*spans, *(Span(size, 1.0, label, ((i, i + size),)) for i, size, label in places)])
         out["n_words"].append(n_words)
         out["n_base"].append(len(places))
-        out["first_word"].append(min((i for i, _ in places), default=None))
-        out["last_word"].append(max((i for i, _ in places), default=None))
-        out["base_labels"].append(",".join(sorted(base)))
-        out["labels"].append(",".join(sorted(base | more)))
-        out["score"].append(1.0 if base else max(cover.values(), default=0.0))
+        out["first_word"].append(min((i for i, _, _ in places), default=None))
+        out["last_word"].append(max((i for i, _, _ in places), default=None))
+        out["base_labels"].append(",".join(sorted({label for *_, label in places})))
+        out["labels"].append(",".join(sorted({span.label for span in spans})))
+        out["score"].append(1.0 if places else best)
     return out
 
 

@@ -164,6 +164,33 @@ def test_license_phrases():
     assert found["base_labels"] == ["cc-by-nc", "apache-2,mit", "", "", ""]
 
 
+def test_licenses_of_one_family_are_told_apart():
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+        " the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        gnu.format("General Public License", 2): "gpl-2",
+        gnu.format("General Public License", 3): "gpl-3",
+        gnu.format("Lesser General Public License", "2.1"): "lgpl-2.1",
+        gnu.format("Affero General Public License", 3): "agpl-3",
+        gnu.format("General Public License", 9): "",
+        "Licensed under the GNU General Public License, version 2": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted"
+        " to copy and distribute verbatim copies of this license document, but changing it is not allowed.": "gpl-3",
+        commons.format("Attribution"): "cc-by",
+        commons.format("Attribution-ShareAlike"): "cc-by-sa",
+        commons.format("Attribution-NoDerivatives"): "cc-by-nd",
+        commons.format("Attribution-NonCommercial"): "cc-by-nc",
+        commons.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY-SA 4.0, code under the MIT License": "cc-by-sa,mit",
+    }
+    scanner = licenses.LicenseScanner(licenses.NOTICES, licenses.PHRASES)
+    assert licenses.scan_texts(scanner, pa.array(list(texts)))["labels"] == list(texts.values())
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, scratch):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
     tokenizer.encode_special_tokens = True
