@@ -301,7 +301,7 @@ def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
         phrases, matches = scanner.scan(ids[start:stop].tolist(), start - int(words.first[at]))
         found[at] += phrases
         runs[at] += matches
-    out: dict[str, list] = {name: [] for name in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")}
+    out: dict[str, list] = {name: [] for name in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans")}
     for at, n_words in enumerate(np.diff(words.first).tolist()):
         places = found.get(at, [])
         spans, best = scanner.chain(sorted(runs.get(at, []), key=lambda r: r.end))
@@ -313,10 +313,13 @@ def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
         out["base_labels"].append(",".join(sorted({label for *_, label in places})))
         out["labels"].append(",".join(sorted({span.label for span in spans})))
         out["score"].append(1.0 if places else best)
+        out["spans"].append([(span.label, span.runs[0][0], span.runs[-1][1] - 1, span.share) for span in spans])
     return out
 
 
 REPORT = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+SPANS = "spans array<struct<label: string, first_word: bigint, last_word: bigint, share: double>>"
+SPAN_FIELDS = {"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "share": pa.float64()}
 
 
 def license_report(
@@ -328,6 +331,8 @@ def license_report(
 ) -> DataFrame:
     """One row per row of `docs`: words, places of the phrases, labels, and how fully a notice is covered.
 
+    `spans` lists the notices and phrases behind `labels` in order of place, with
+    the first and last word of each and the share of its words that the text has.
     A null or empty text has no words, empty labels and score 0.  Repeated rows
     are scanned each on its own.  Other columns are ignored, whatever their names.
     """
@@ -339,10 +344,12 @@ def license_report(
                 found = scan_texts(scanner, part.column(1))
                 kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
                 columns = [pa.array(found[n], kinds[k]) for n, k in (c.split() for c in REPORT.split(", "))]
+                spans = [[dict(zip(SPAN_FIELDS, span, strict=True)) for span in row] for row in found["spans"]]
+                columns.append(pa.array(spans, pa.list_(pa.struct(SPAN_FIELDS.items()))))
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[id_col, *found])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(docs[id_col], docs[text_col].alias("text")).mapInArrow(report, f"`{id_col}` {kind}, {REPORT}")
+    return docs.select(docs[id_col], docs[text_col].alias("text")).mapInArrow(report, f"`{id_col}` {kind}, {REPORT}, {SPANS}")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

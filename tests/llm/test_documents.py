@@ -191,6 +191,14 @@ def test_licenses_of_one_family_are_told_apart():
     assert licenses.scan_texts(scanner, pa.array(list(texts)))["labels"] == list(texts.values())
 
 
+def test_license_spans_say_where_notices_stand(spark):
+    text = "One two. Licensed under CC BY-SA 4.0, three; redistribution and use in source and binary forms, with or without" \
+        " modification, are permitted provided that the following conditions are met: four. Under the MIT License."
+    rows = licenses.license_report(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(span) for span in rows[0].spans] == [("cc-by-sa", 2, 8, 1.0), ("bsd", 10, 30, 1.0), ("mit", 32, 35, 1.0)]
+    assert rows[1].spans == []
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, scratch):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
     tokenizer.encode_special_tokens = True
