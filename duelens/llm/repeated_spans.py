@@ -10,6 +10,9 @@ the phrase inside it with the smallest hash; equal windows have equal anchors.
    order to a depth of 100 bytes (prefix doubling), ties by position.  The
    longest previous factor of a suffix reaches 100 bytes just where the previous
    smaller position in that order has the same 100 bytes.
+   A passage in very many texts has an anchor with a run of its own for each of
+   them.  Windows of such anchors are dealt by their own bytes instead, each
+   reduced to its first place before it moves, so no task gets them all.
 3. The repeated windows of each text are merged and cut out.
 """
 
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ REACH = SPAN - ANCHOR + 1  # anchor phrases in a window
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = scramble(np.arange(256))
 BYTES_PER_BLOCK = 32 << 20
+HOT_RUNS = 20_000  # runs on one anchor from which on its windows are dealt singly
 RUN_FIELDS = ("anchor", "content", "doc", "start", "length")
 
 
@@ -196,14 +201,18 @@ def _find_candidates(texts: DataFrame, n_blocks: int) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(meet, "row long, doc_id long, start long, end long, anchor long")
 
 
+def _flat_context(context: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, which may cut characters, and the offsets of its rows."""
+    context = context.cast(pa.large_binary())
+    context = context.combine_chunks() if isinstance(context, pa.ChunkedArray) else context
+    offsets = np.frombuffer(context.buffers()[1], np.int64)[context.offset : context.offset + len(context) + 1]
+    return np.frombuffer(context.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _compare_around(table: pa.Table) -> pa.Table:
     """Repeated spans (row, start, end) among runs that share anchors, found in suffix order."""
     table = table.sort_by([("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
-    context = table["context"].combine_chunks().cast(pa.large_binary())
-    context = context.combine_chunks() if isinstance(context, pa.ChunkedArray) else context
-    offsets = np.frombuffer(context.buffers()[1], np.int64)[context.offset : context.offset + len(context) + 1]
-    data = np.frombuffer(context.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = _flat_context(table["context"].combine_chunks())
     windows = np.diff(offsets) - SPAN + 1
     run = np.repeat(np.arange(len(windows)), windows)
     inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -213,6 +222,72 @@ def _compare_around(table: pa.Table) -> pa.Table:
     return pa.table({"row": row, "start": start, "end": end})
 
 
+def window_contents(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the SPAN bytes from each of `starts` on."""
+    with np.errstate(over="ignore"):
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), dtype=np.uint64)])
+        inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+        return scramble((total[starts + SPAN] - total[starts]) * _powers(inverse, len(data))[starts]).view(np.int64)
+
+
+def _first_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (content, doc_id, row, start) that are the first of their content, and the later ones."""
+    windows = windows[np.lexsort(windows.T[::-1])]
+    again = np.append(False, windows[1:, 0] == windows[:-1, 0])[: len(windows)]
+    return windows[~again], windows[again]
+
+
+def _deal_hot(runs: pa.RecordBatch, n_blocks: int) -> pa.Table:
+    """Windows of runs on hot anchors, packed by block of their content; those known to be repeated pass through in any."""
+    data, bounds = _flat_context(runs["context"])
+    n = np.diff(bounds) - SPAN + 1
+    run = np.repeat(np.arange(len(n)), n)
+    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    doc_id, row, start = (runs[name].to_numpy()[run] for name in ("doc_id", "row", "start"))
+    first, again = _first_windows(np.stack([window_contents(data, bounds[run] + inside), doc_id, row, start + inside], 1))
+    block = first[:, 0] % n_blocks
+    first, block = first[np.argsort(block, kind="stable")], np.sort(block)
+    blocks, cuts = np.unique(block, return_index=True)
+    packed = [part.tobytes() for part in np.split(first, cuts[1:])]
+    return pa.table({"block": blocks, "windows": packed, "known": [again.tobytes(), *[b""] * (len(blocks) - 1)]})
+
+
+def _compare_dealt(table: pa.Table) -> pa.Table:
+    """Repeated spans among runs compared around their anchors and windows dealt singly."""
+    single = pc.is_null(table["context"])
+    parts = [_compare_around(table.filter(pc.invert(single)))] if pc.any(pc.invert(single)).as_py() else []
+    if len(parts) == 0 or pc.any(single).as_py():
+        windows, known = (
+            np.frombuffer(b"".join(table.filter(single)[name].to_pylist()), np.int64).reshape(-1, 4) for name in ("windows", "known")
+        )
+        again = np.concatenate([_first_windows(windows)[1], known])
+        parts.append(pa.table(dict(zip(("row", "start", "end"), _merge(again[:, 2], again[:, 3], again[:, 3] + SPAN), strict=True))))
+    return pa.concat_tables(parts)
+
+
+def _compare_runs(runs: DataFrame, hot: list[int], n_blocks: int) -> DataFrame:
+    """Repeated spans (row, start, end) among runs (anchor, doc_id, row, start, context); `hot` anchors have very many."""
+    spans = "row long, start long, end long"
+    if not hot:
+        return runs.withColumn("block", F.pmod("anchor", F.lit(n_blocks))).drop("anchor").groupBy("block").applyInArrow(_compare_around, spans)
+    names = ("block", "doc_id", "row", "start", "context", "windows", "known")
+    schema = pa.schema([(name, pa.int64() if i < 4 else pa.binary()) for i, name in enumerate(names)])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_hot = np.isin(batch["anchor"].to_numpy(), hot)
+            cold = batch.filter(pa.array(~is_hot))
+            dealt = [pa.table({"block": cold["anchor"].to_numpy() % n_blocks, **{name: cold[name] for name in names[1:5]}})]
+            if is_hot.any():
+                dealt.append(_deal_hot(batch.filter(pa.array(is_hot)), n_blocks))
+            for part in dealt:
+                columns = [part[f.name].cast(f.type) if f.name in part.column_names else pa.nulls(len(part), f.type) for f in schema]
+                yield from pa.table(columns, schema=schema).to_batches()
+
+    kinds = ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'binary'}" for f in schema)
+    return runs.mapInArrow(deal, kinds).groupBy("block").applyInArrow(_compare_dealt, spans)
+
+
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_kept: bool = False) -> DataFrame:
     """One row per row of `docs`: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, if asked for, the kept bytes.
 
@@ -235,11 +310,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     runs = found.where("anchor IS NOT NULL").withColumnRenamed("doc_id", "of").withColumnRenamed("row", "run_row")
     context = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int"))
-    compared = (
-        once.join(runs, (F.col("row") == F.col("run_row")) & (F.col("doc_id") == F.col("of")))
-        .select(F.pmod("anchor", F.lit(64 * n_blocks)).alias("block"), "doc_id", "row", "start", context.alias("context"))
-        .groupBy("block").applyInArrow(_compare_around, "row long, start long, end long")
+    open_runs = once.join(runs, (F.col("row") == F.col("run_row")) & (F.col("doc_id") == F.col("of"))).select(
+        "anchor", "doc_id", "row", F.col("start").cast("long").alias("start"), context.alias("context")
     )
+    hot = [r.anchor for r in runs.groupBy("anchor").count().where(F.col("count") > HOT_RUNS).select("anchor").collect()]
+    compared = _compare_runs(open_runs, hot, 64 * n_blocks)
     compared.write.parquet(f"{folder}/compared")
     spans = found.where("anchor IS NULL").select("row", "start", "end").union(spark.read.parquet(f"{folder}/compared"))
     per_row = spans.groupBy(F.col("row").alias("of")).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))

@@ -90,6 +90,44 @@ def test_repeated_spans(docs):
     same(repeated_spans.cut_repeats(docs), [expected[row] for row in ROWS])
 
 
+def test_passage_shared_by_very_many_texts(spark, monkeypatch):
+    footer = " ".join(prose(7, 60))
+    texts = [" ".join(prose(100 + k, 30)) + " " + footer + " " + " ".join(prose(500 + k // 2, 30)) for k in range(300)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    largest = []
+    compare = repeated_spans._compare_runs
+
+    def watch(runs, hot, n_blocks):
+        largest.append(len(hot))
+        return compare(runs, hot, n_blocks)
+
+    monkeypatch.setattr(repeated_spans, "_compare_runs", watch)
+    together = [tuple(r) for r in repeated_spans.cut_repeats(frame).collect()]
+    monkeypatch.setattr(repeated_spans, "HOT_RUNS", 50)
+    same(repeated_spans.cut_repeats(frame), together)
+    assert largest[0] == 0 < largest[1]
+    seen, expected = set(), []
+    for k, text in enumerate(texts):
+        raw, removed = text.encode(), set()
+        for at in range(len(raw) - 99):
+            if raw[at : at + 100] in seen:
+                removed |= set(range(at, at + 100))
+            seen.add(raw[at : at + 100])
+        expected.append((k, len(removed)))
+    assert sorted((r[0], r[2]) for r in together) == expected
+
+
+def test_hot_windows_are_reduced_before_they_move():
+    footer = b"0123456789" * 3 + bytes(range(60, 160))
+    runs = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(1000)), "row": list(range(1000)), "start": [0] * 1000,
+        "context": pa.array([b"%04d" % k + footer for k in range(1000)], pa.binary()),
+    })
+    dealt = repeated_spans._deal_hot(runs, 64)
+    sizes = [len(x.as_py()) // 32 for x in dealt["windows"]]
+    assert sum(sizes) < 4 * 1000 + 40 and max(sizes) < 200  # of 35,000 windows
+
+
 def test_near_duplicate_classes(docs):
     sets = []
     for _, text in ROWS:
