@@ -53,6 +53,12 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
     return F.datediff(F.to_date(col_(later)), F.to_date(col_(earlier)))
 
 
+def flag_overdue() -> Column:
+    """True for a payment made after its due date or below the loan's instalment."""
+    late = F.col("payment_fact_date") > F.col("payment_date")
+    return F.coalesce(late | (F.col("paid_fact_amount") < F.col("paid_amount")), F.lit(False))
+
+
 def due_date(start: str | Column, number: str | Column) -> Column:
     """Due date of instalment `number`: start + (number - 1) months, clamped to the month end.
 

@@ -223,6 +223,37 @@ def overdue_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return _credit().overdue_by_risk_band(p.facts(), p.core_borrowers())
 
 
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each payment covered when money goes to the oldest open instalment first."""
+    from duelens.plans.ledger import payment_allocation as run
+
+    return run(portfolio(spark, data_dir).payments.kept)
+
+
+def portfolio_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the loan book and its arrears moved from month to month."""
+    from duelens.plans.ledger import portfolio_rollforward as run
+
+    p = portfolio(spark, data_dir)
+    return run(p.loans.kept, p.payments.kept)
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the monthly report that each batch load added or changed."""
+    from duelens.plans.ledger import report_revisions as run
+
+    return run(facts(spark, data_dir))
+
+
+def restate_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published monthly report next to one that takes in later corrections."""
+    from duelens.plans.ledger import latest_facts, restated_report
+
+    p = portfolio(spark, data_dir)
+    corrected = latest_facts(p.loans.records, p.payments.records)
+    return restated_report(rpt.overdue_by_month_and_amount(p.facts()), rpt.overdue_by_month_and_amount(corrected))
+
+
 # ----------------------------------------------------------------- notices
 
 
