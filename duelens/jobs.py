@@ -625,6 +625,22 @@ def borrower_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(_units(spark, data_dir))
 
 
+def upcoming_overdue_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each instalment of the coming year will be missed, late or short."""
+    from duelens.plans.forecast import upcoming_overdue_risk as run
+
+    p = portfolio(spark, data_dir)
+    return run(p.loans.kept, p.payments.kept, p.core_borrowers())
+
+
+def recalibrated_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard points learned from payment history."""
+    from duelens.plans.forecast import recalibrated_scorecard as run
+
+    p = portfolio(spark, data_dir)
+    return run(p.core_borrowers(), p.payments.kept)
+
+
 # ----------------------------------------------------------------- streaming
 
 
