@@ -1,29 +1,34 @@
 """The layered warehouse: staging, core and mart tables loaded batch by batch.
 
-Layout under one root folder (Parquet):
+Layout under one root folder (Parquet).  Each layer is a database of the
+catalog, and its tables have names there:
 
     staging/clients   snapshot per batch (partition `batch`), upsert on passport, with lineage
-    staging/loans     append, insert-if-absent on (client_id, loan_name), with lineage and id
-    staging/payments  append, insert-if-absent on the instalment key, with lineage and id
+    staging/loans     insert-if-absent on (client_id, loan_name), with lineage and id
+    staging/payments  insert-if-absent on the instalment key, with lineage and id
     core/clients      snapshot per batch, upsert on client_id (type-1 dimension)
-    core/loans        append, first accepted record per loan, id
-    core/payments     append, first accepted record per instalment, id and overdue `status`
-    mart/data_mart    append, payment grain, partitioned by due year then batch
+    core/loans        first accepted record per loan, id
+    core/payments     first accepted record per instalment, id and overdue `status`
+    mart/data_mart    payment grain, partitioned by due year then batch
     quarantine        refused records with their reason, partition `batch`
     load_log          file names of completely loaded batches, written last
 
+Staging and core tables are bucketed by the key that loads look rows up by, so
+a batch is brought to the table and the table itself is never shuffled.
+
 A batch is refused, with nothing written, unless it is the next in order and
 all three of its entity files are present.  All of the batch is validated
-and its new rows planned before the first write.  Every write is either a
-snapshot/partition overwrite of this batch or an append of rows computed
-against the target table itself, so a load stopped after any write can be
-run again and finishes the batch without writing a row twice.  Parquet has
-no multi-table transactions; the load log written last is the commit point.
+and its new rows planned before the first write.  Every write overwrites this
+batch's own partition with rows that depend only on the batch and on earlier
+ones, so a load stopped after any write can be run again and ends alike.
+Parquet has no multi-table transactions; the load log written last is the
+commit point.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -31,7 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duelens.functions.columns import batch_number
+from duelens.functions.columns import batch_number, flag_overdue
 from duelens.operators.acceptance import LOAN_KEY, PAYMENT_KEY, distinct_records, with_batch
 from duelens.operators.checks import record_key
 from duelens.operators.keys import assign_surrogate_key
@@ -58,6 +63,17 @@ TABLES = (
     ("mart", "data_mart"),
 )
 
+# Key that each table is bucketed by: the one that loads look its rows up by.
+BUCKET_KEYS = {
+    ("staging", "clients"): ["passport"],
+    ("staging", "loans"): LOAN_KEY,
+    ("staging", "payments"): PAYMENT_KEY,
+    ("core", "clients"): ["client_id"],
+    ("core", "loans"): LOAN_KEY,
+    ("core", "payments"): PAYMENT_KEY,
+}
+MART_PARTITIONS = ["due_year", "batch"]
+
 QUARANTINE_SCHEMA = (
     "table_name string, file_name string, client_id bigint, record_key string, reason string, copies bigint, batch int"
 )
@@ -133,67 +149,110 @@ def _now() -> dt.datetime:
 
 
 class Warehouse:
-    """A warehouse rooted at `root` (a shared folder)."""
+    """A warehouse rooted at `root` (a shared folder).
+
+    The layers' databases are called staging, core and mart.  Where these names
+    already belong to a warehouse with another root, a short code of this root
+    is added to them; `databases` gives other names.
+    """
 
     def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
-        self.databases = databases or {"staging": "staging", "core": "core", "mart": "mart"}
         checkpoint_root(spark)
+        if databases is None:
+            taken = self._location("staging.clients")
+            own = taken is None or taken == qualified(spark, self.path("staging", "clients"))
+            code = "" if own else "_" + hashlib.md5(qualified(spark, root).encode()).hexdigest()[:8]
+            databases = {layer: layer + code for layer in ("staging", "core", "mart")}
+        self.databases = databases
+        self._open = False
+        self._bucket_count: int | None = None
 
     # ------------------------------------------------------------------ storage
 
     def path(self, layer: str, table: str | None = None) -> str:
         return os.path.join(self.root, layer, table) if table else os.path.join(self.root, layer)
 
-    def _exists(self, path: str) -> bool:
-        return path_has_data(self.spark, path)
+    def name(self, layer: str, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"{self.databases[layer]}.{table}"
 
-    def _read(self, layer: str, table: str | None = None) -> DataFrame | None:
-        p = self.path(layer, table)
-        if not self._exists(p):
+    def _location(self, name: str) -> str | None:
+        """Where the data of a catalog table lies; None if there is no such table."""
+        if not self.spark.catalog.tableExists(name):
             return None
-        return self.spark.read.option("basePath", p).parquet(p)
-
-    def _earlier(self, table: str, batch: int) -> DataFrame | None:
-        """Core rows of the batches before this one."""
-        rows = self._read("core", table)
-        return None if rows is None else rows.filter(F.col("batch") < batch)
+        row = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
+        return row and qualified(self.spark, row[1])
 
     def init_warehouse(self) -> None:
-        """Create the layer databases and publish the report view by name."""
+        """Create the layers' databases and their seven tables where they are missing; change nothing that exists.
+
+        New tables get as many buckets as the session has shuffle partitions;
+        the number is kept with the data, as later sessions must use the same.
+        """
+        if self._open:
+            return
+        buckets = self._buckets()
         for db in self.databases.values():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        for layer, table in TABLES:
+            name, location = self.name(layer, table), self.path(layer, table)
+            found = self._location(name)
+            if found == qualified(self.spark, location):
+                continue
+            if found:
+                raise ValueError(f"{name} belongs to another warehouse, at {found}")
+            key = BUCKET_KEYS.get((layer, table))
+            partitions = ["batch"] if key else MART_PARTITIONS
+            clustered = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS" if key else ""
+            self.spark.sql(
+                f"CREATE TABLE {name} ({table_schema(layer, table)}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"PARTITIONED BY ({', '.join(partitions)}) {clustered} LOCATION '{location}'"
+            )
+            if path_has_data(self.spark, location):
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._open = True
+
+    def _buckets(self) -> int:
+        """Buckets of this warehouse's tables, written down when they are first created."""
+        if self._bucket_count is None:
+            path = self.path("table_buckets")
+            if not path_has_data(self.spark, path):
+                width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                self.spark.createDataFrame([(width,)], "buckets int").write.mode("overwrite").parquet(path)
+            self._bucket_count = self.spark.read.parquet(path).first()[0]
+        return self._bucket_count
+
+    def _read(self, path: str) -> DataFrame | None:
+        """One of the files beside the tables; None before it is first written."""
+        p = self.path(path)
+        return self.spark.read.option("basePath", p).parquet(p) if path_has_data(self.spark, p) else None
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Current contents of a warehouse table (snapshots: the latest batch); no rows before the first load."""
-        df = self._read(layer, table)
-        if df is None:
-            return self.spark.createDataFrame([], table_schema(layer, table))
+        self.init_warehouse()
+        df = self.spark.table(self.name(layer, table))
         if table == "clients":
-            last = df.agg(F.max("batch")).first()[0]
-            return df.filter(F.col("batch") == last)
+            return df.filter(F.col("batch") == (df.agg(F.max("batch")).first()[0] or 0))
         return df
 
-    def _snapshot_at(self, layer: str, batch: int | None) -> DataFrame | None:
-        """The clients snapshot written by a loaded batch (None before the first)."""
-        if batch is None:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path(layer, "clients"), f"batch={batch}"))
-
-    def _write_partition(self, df: DataFrame, layer: str, table: str | None, partitions: list[str]) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.path(layer, table))
-        )
+    def _before(self, layer: str, table: str, batch: int) -> DataFrame:
+        """What the table held before this batch: earlier batches' rows or, for clients, the snapshot of the last one."""
+        df = self.spark.table(self.name(layer, table))
+        return df.filter(F.col("batch") == batch - 1 if table == "clients" else F.col("batch") < batch)
+
+    def _write_files(self, df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path(path))
+
+    def _write_table(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace the partitions that `df` has rows of."""
+        name = self.name(layer, table)
+        df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
-    def _append(self, df: DataFrame, layer: str, table: str, partitions: list[str] | None = None) -> None:
-        w = df.write.mode("append")
-        if partitions:
-            w = w.partitionBy(*partitions)
-        w.parquet(self.path(layer, table))
+    def _in_buckets(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Rows dealt like the table's buckets, so that each bucket gets one file."""
+        return df.repartition(self._buckets(), *BUCKET_KEYS[layer, table])
 
     # ------------------------------------------------------------------ load log
 
@@ -209,33 +268,12 @@ class Warehouse:
     # ------------------------------------------------------------------ publishing
 
     def publish_report(self) -> DataFrame:
-        """Register the mart table and the report view over it in the mart
-        database.  The view is SQL over the table, and every later load
-        refreshes the table's partitions, so the view follows each load
-        without being published again."""
+        """Publish the report as a view in the mart database.  It is SQL over
+        the mart table, so it follows each load without being published again."""
         self.init_warehouse()
-        mart_db = self.databases["mart"]
-        mart_path = self.path("mart", "data_mart")
-        self.spark.sql(f"DROP VIEW IF EXISTS {mart_db}.{REPORT_VIEW}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {mart_db}.data_mart")
-        self.spark.sql(f"CREATE TABLE {mart_db}.data_mart USING parquet LOCATION '{mart_path}'")
-        self._refresh_published()
-        self.spark.sql(
-            f"CREATE VIEW {mart_db}.{REPORT_VIEW} AS " + REPORT_VIEW_SQL.format(mart=f"{mart_db}.data_mart")
-        )
-        return self.spark.table(f"{mart_db}.{REPORT_VIEW}")
-
-    def _refresh_published(self) -> None:
-        """Pick up new mart partitions in the catalog table, if this warehouse's
-        mart is the published one."""
-        name = f"{self.databases['mart']}.data_mart"
-        if not self.spark.catalog.tableExists(name):
-            return
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
-        if location is None or qualified(self.spark, location[1]) != qualified(self.spark, self.path("mart", "data_mart")):
-            return
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(name)
+        view = self.name("mart", REPORT_VIEW)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS " + REPORT_VIEW_SQL.format(mart=self.name("mart", "data_mart")))
+        return self.spark.table(view)
 
     # ------------------------------------------------------------------ loading
 
@@ -265,12 +303,12 @@ class Warehouse:
         missing = [n for n, c in read.items() if c == 0]
         if missing:
             raise LoadRefused(f"batch {batch} refused: no {', '.join(missing)} file")
-        load_ts = _now()
+        self.init_warehouse()
+        load_ts = F.lit(_now()).cast("timestamp_ntz")
         notify = on_write or (lambda _name: None)
 
         # ---------------------------------------------------------- plan clients
-        core_prev = self._snapshot_at("core", last)
-        stage_prev = self._snapshot_at("staging", last)
+        core_prev, stage_prev = (self._before(layer, "clients", batch).drop("batch") for layer in ("core", "staging"))
         recs = distinct_records(parts["clients"], BORROWER_COLUMNS).withColumn("rule", record_reason("borrowers"))
         valid = F.col("rule").isNull()
         recs = (
@@ -279,201 +317,123 @@ class Warehouse:
             .withColumn("_hi", F.max(F.when(valid, F.col("client_id"))).over(Window.partitionBy("passport")))
             .withColumn("clash", valid & ((F.col("_n") > 1) | (F.col("_lo") != F.col("_hi"))))
             .drop("_n", "_lo", "_hi")
+            .join(stage_prev.select("passport", F.col("client_id").alias("_held_by")), "passport", "left")
+            .join(core_prev.select("client_id", F.col("passport").alias("_held_passport")), "client_id", "left")
         )
-        if core_prev is not None:
-            by_client = core_prev.select("client_id", F.col("passport").alias("_held_passport"))
-            by_passport = core_prev.select("passport", F.col("client_id").alias("_held_by"))
-            recs = recs.join(by_client, "client_id", "left").join(by_passport, "passport", "left")
-            taken = (F.col("_held_passport").isNotNull() & (F.col("_held_passport") != F.col("passport"))) | (
-                F.col("_held_by").isNotNull() & (F.col("_held_by") != F.col("client_id"))
-            )
-        else:
-            taken = F.lit(False)
-        recs = recs.withColumn(
-            "reason", F.coalesce(F.col("rule"), F.when(F.col("clash") | taken, F.lit("conflict")))
-        ).select("batch", *BORROWER_COLUMNS, "file_name", "copies", "reason")
-        recs = recs.checkpoint(eager=True)
+        taken = (F.col("_held_passport") != F.col("passport")) | (F.col("_held_by") != F.col("client_id"))
+        recs = recs.select(
+            "batch", *BORROWER_COLUMNS, "file_name", "copies",
+            F.coalesce(F.col("rule"), F.when(F.col("clash") | F.coalesce(taken, F.lit(False)), F.lit("conflict"))).alias("reason"),
+            F.col("_held_passport").isNull().alias("first_seen"),
+        ).checkpoint(eager=True)
         accepted = recs.filter(F.col("reason").isNull()).select(*narrowed("borrowers", BORROWER_COLUMNS), "file_name")
-        core_new = accepted.select(*BORROWER_COLUMNS)
-        if core_prev is not None:
-            core_new = core_prev.select(*BORROWER_COLUMNS).join(accepted.select("client_id"), "client_id", "left_anti").unionByName(core_new)
-        stage_new = accepted.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
-        if stage_prev is not None:
-            stage_new = stage_prev.drop("batch").join(accepted.select("passport"), "passport", "left_anti").unionByName(
-                stage_new.select(*stage_prev.drop("batch").columns)
-            )
-        clients_added = (
-            accepted.select("client_id").count()
-            if core_prev is None
-            else accepted.select("client_id").join(core_prev.select("client_id"), "client_id", "left_anti").count()
+        # an accepted pair of client and passport stays the only one of either, so both merges keep their keys unique
+        core_new = core_prev.join(accepted.select("client_id"), "client_id", "left_anti").unionByName(
+            self._in_buckets(accepted.drop("file_name"), "core", "clients")
+        )
+        stage_new = stage_prev.join(accepted.select("passport"), "passport", "left_anti").unionByName(
+            self._in_buckets(accepted.withColumn("load_ts", load_ts), "staging", "clients")
         )
 
         # ---------------------------------------------------------- plan loans
-        # rows that an interrupted run of this batch has written don't count as known
-        core_loans = self._earlier("loans", batch)
-        crecs = distinct_records(parts["loans"], CREDIT_COLUMNS).join(
-            core_new.select("client_id", F.lit(True).alias("_client_ok")), "client_id", "left"
-        )
-        crecs = crecs.withColumn(
-            "reason",
-            F.coalesce(record_reason("credits"), F.when(F.col("_client_ok").isNull(), F.lit("orphan"))),
-        )
-        if core_loans is not None:
-            crecs = crecs.join(core_loans.select(*LOAN_KEY, F.lit(True).alias("_known")), LOAN_KEY, "left")
-        else:
-            crecs = crecs.withColumn("_known", F.lit(None).cast("boolean"))
-        crecs = crecs.withColumn("refused", F.col("reason").isNotNull() & F.col("_known").isNull()).checkpoint(eager=True)
-        pick = Window.partitionBy(*LOAN_KEY).orderBy(*[c for c in CREDIT_COLUMNS if c not in LOAN_KEY])
-        new_loans = (
-            crecs.filter(F.col("reason").isNull() & F.col("_known").isNull())
-            .withColumn("_r", F.row_number().over(pick))
-            .filter("_r = 1")
-            .select("batch", *narrowed("credits", CREDIT_COLUMNS), "file_name")
+        core_loans = self._before("core", "loans", batch)
+        crecs = (
+            distinct_records(parts["loans"], CREDIT_COLUMNS)
+            .join(core_prev.select("client_id", F.lit(True).alias("_held")), "client_id", "left")
+            .join(accepted.select("client_id", F.lit(True).alias("_accepted")), "client_id", "left")
+            .join(core_loans.select(*LOAN_KEY, F.lit(True).alias("_known")), LOAN_KEY, "left")
+            .withColumn("reason", F.coalesce(record_reason("credits"), F.when(F.coalesce("_held", "_accepted").isNull(), F.lit("orphan"))))
+            .withColumn("refused", F.col("reason").isNotNull() & F.col("_known").isNull())
+            .checkpoint(eager=True)
         )
+        new_loans = self._first_records(crecs, LOAN_KEY, "credits", CREDIT_COLUMNS, batch, "loans")
 
         # ---------------------------------------------------------- plan payments
-        core_pays = self._earlier("payments", batch)
-        loans_after = new_loans.select(*LOAN_KEY, "paid_amount", "loan_amount", "loan_start_date", "loan_end_date")
-        if core_loans is not None:
-            loans_after = core_loans.select(*loans_after.columns).unionByName(loans_after)
-        rrecs = distinct_records(parts["payments"], REPAYMENT_COLUMNS).join(
-            loans_after.select(*LOAN_KEY, "paid_amount"), LOAN_KEY, "left"
-        )
-        rrecs = rrecs.withColumn(
-            "reason",
-            F.coalesce(record_reason("repayments"), F.when(F.col("paid_amount").isNull(), F.lit("orphan"))),
-        )
-        if core_pays is not None:
-            rrecs = rrecs.join(core_pays.select(*PAYMENT_KEY, F.lit(True).alias("_known")), PAYMENT_KEY, "left")
-        else:
-            rrecs = rrecs.withColumn("_known", F.lit(None).cast("boolean"))
-        rrecs = rrecs.withColumn("refused", F.col("reason").isNotNull() & F.col("_known").isNull()).checkpoint(eager=True)
-        ppick = Window.partitionBy(*PAYMENT_KEY).orderBy("payment_date", "payment_fact_date", "paid_fact_amount")
-        status = (F.col("payment_fact_date") > F.col("payment_date")) | (F.col("paid_fact_amount") < F.col("paid_amount"))
-        new_pays = (
-            rrecs.filter(F.col("reason").isNull() & F.col("_known").isNull())
-            .withColumn("_r", F.row_number().over(ppick))
-            .filter("_r = 1")
-            .select("batch", *narrowed("repayments", REPAYMENT_COLUMNS), F.coalesce(status, F.lit(False)).alias("status"), "file_name")
+        own_terms = new_loans.select(*LOAN_KEY, F.col("paid_amount").alias("_new_amount"))
+        rrecs = (
+            distinct_records(parts["payments"], REPAYMENT_COLUMNS)
+            .join(core_loans.select(*LOAN_KEY, F.col("paid_amount").alias("_amount")), LOAN_KEY, "left")
+            .join(own_terms, LOAN_KEY, "left")
+            .withColumn("paid_amount", F.coalesce("_amount", "_new_amount"))
+            .join(self._before("core", "payments", batch).select(*PAYMENT_KEY, F.lit(True).alias("_known")), PAYMENT_KEY, "left")
+            .withColumn("reason", F.coalesce(record_reason("repayments"), F.when(F.col("paid_amount").isNull(), F.lit("orphan"))))
+            .withColumn("refused", F.col("reason").isNotNull() & F.col("_known").isNull())
+            .withColumn("status", flag_overdue())
+            .checkpoint(eager=True)
         )
+        new_pays = self._first_records(rrecs, PAYMENT_KEY, "repayments", REPAYMENT_COLUMNS, batch, "payments", "status")
 
+        refused = {
+            ("borrowers", "clients"): recs.filter(F.col("reason").isNotNull()),
+            ("credits", "loans"): crecs.filter("refused"),
+            ("repayments", "payments"): rrecs.filter("refused"),
+        }
         quarantine = _union_all(
             [
-                recs.filter(F.col("reason").isNotNull()).select(
-                    F.lit("borrowers").alias("table_name"), "batch", "file_name", "client_id",
-                    record_key("borrowers").alias("record_key"), "reason", "copies",
-                ),
-                crecs.filter("refused").select(
-                    F.lit("credits").alias("table_name"), "batch", "file_name", "client_id",
-                    record_key("credits").alias("record_key"), "reason", "copies",
-                ),
-                rrecs.filter("refused").select(
-                    F.lit("repayments").alias("table_name"), "batch", "file_name", "client_id",
-                    record_key("repayments").alias("record_key"), "reason", "copies",
-                ),
+                rows.select(
+                    F.lit(source).alias("table_name"), "batch", "file_name", "client_id",
+                    record_key(source).alias("record_key"), "reason", "copies",
+                )
+                for (source, _), rows in refused.items()
             ]
         )
 
-        # key checks on the merged staging result before anything is written
-        keys = stage_new.agg(
-            (F.count(F.lit(1)) - F.count_distinct("passport")).alias("p"),
-            (F.count(F.lit(1)) - F.count_distinct("client_id")).alias("c"),
-        ).first()
-        if keys["p"] or keys["c"]:
-            raise LoadRefused(f"batch {batch} refused: merged staging borrowers break a key")
-
         # ---------------------------------------------------------- writes
-        self._write_partition(quarantine, "quarantine", None, ["batch"])
+        this_batch = F.lit(batch).alias("batch")
+        self._write_files(quarantine, "quarantine")
         notify("quarantine")
-        self._write_partition(stage_new.withColumn("batch", F.lit(batch)), "staging", "clients", ["batch"])
+        self._write_table(stage_new.select("*", this_batch), "staging", "clients")
         notify("staging.clients")
-        self._write_partition(core_new.withColumn("batch", F.lit(batch)), "core", "clients", ["batch"])
+        self._write_table(core_new.select("*", this_batch), "core", "clients")
         notify("core.clients")
-
-        self._append_new(new_loans, "staging", "loans", LOAN_KEY, True, load_ts, batch, counted=False)
-        notify("staging.loans")
-        loans_added = self._append_new(new_loans, "core", "loans", LOAN_KEY, False, load_ts, batch, counted=True)
-        notify("core.loans")
-        self._append_new(new_pays.drop("status"), "staging", "payments", PAYMENT_KEY, True, load_ts, batch, counted=False)
-        notify("staging.payments")
-        pays_added = self._append_new(new_pays, "core", "payments", PAYMENT_KEY, False, load_ts, batch, counted=True)
-        notify("core.payments")
-        mart_added = self._append_mart(batch)
-        self._refresh_published()
+        for table, rows in (("loans", new_loans), ("payments", new_pays)):
+            self._write_table(rows.withColumn("load_ts", load_ts), "staging", table)
+            notify(f"staging.{table}")
+            self._write_table(rows, "core", table)
+            notify(f"core.{table}")
+        self._write_table(self._mart_rows(new_pays, batch), "mart", "data_mart")
         notify("mart.data_mart")
 
-        seen = self.spark.createDataFrame([(f["file_name"],) for f in own], "file_name string")
-        refused = {name: 0 for name in read}
-        tallies = _union_all(
-            [
-                recs.filter(F.col("reason").isNotNull()).select(F.lit("clients").alias("entity"), "copies"),
-                crecs.filter("refused").select(F.lit("loans").alias("entity"), "copies"),
-                rrecs.filter("refused").select(F.lit("payments").alias("entity"), "copies"),
-            ]
-        )
-        for row in tallies.groupBy("entity").agg(F.sum("copies").alias("n")).collect():
-            refused[row["entity"]] = int(row["n"])
-
-        summary = [
-            BatchSummary(batch, "clients", read["clients"], refused["clients"], clients_added),
-            BatchSummary(batch, "loans", read["loans"], refused["loans"], loans_added),
-            BatchSummary(batch, "payments", read["payments"], refused["payments"], pays_added),
-            BatchSummary(batch, "mart", 0, 0, mart_added),
+        tallies = [
+            *(rows.select(F.lit(f"{entity} refused").alias("what"), F.col("copies").alias("n")) for (_, entity), rows in refused.items()),
+            recs.filter(F.col("reason").isNull() & F.col("first_seen")).select(F.lit("clients").alias("what"), F.lit(1).cast("long").alias("n")),
+            *(rows.select(F.lit(what).alias("what"), F.lit(1).cast("long").alias("n")) for what, rows in (("loans", new_loans), ("payments", new_pays))),
         ]
-        self._write_partition(summary_frame(self.spark, summary), "load_summary", None, ["batch"])
+        n = {row["what"]: int(row["n"]) for row in _union_all(tallies).groupBy("what").agg(F.sum("n").alias("n")).collect()}
+        summary = [BatchSummary(batch, e, read[e], n.get(f"{e} refused", 0), n.get(e, 0)) for e in ("clients", "loans", "payments")]
+        # every new payment has one mart row
+        summary.append(BatchSummary(batch, "mart", 0, 0, n.get("payments", 0)))
+        self._write_files(summary_frame(self.spark, summary), "load_summary")
         notify("load_summary")
-        log = seen.select(F.lit(batch).alias("batch"), "file_name", F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"))
-        self._write_partition(log, "load_log", None, ["batch"])
+        seen = self.spark.createDataFrame([(batch, f["file_name"]) for f in own], "batch int, file_name string")
+        self._write_files(seen.withColumn("load_ts", load_ts), "load_log")
         notify("load_log")
         return summary
 
-    def _append_new(
-        self, rows: DataFrame, layer: str, table: str, key: list[str], lineage: bool, load_ts, batch: int, counted: bool
-    ) -> int:
-        """Append this batch's new rows, with ids continuing after the table's
-        largest; returns how many the batch has when `counted`.  Planning already left out
-        keys loaded by earlier batches, so only this batch's own partition (a
-        partial write of an interrupted run) is checked again -- partition
-        pruning keeps that independent of the table's size."""
-        target = self._read(layer, table)
-        start = 1
-        rows = rows.checkpoint(eager=True)
-        n = rows.count() if counted else None
-        if target is not None:
-            mine = target.filter(F.col("batch") == batch).select(*key)
-            rows = rows.join(mine, key, "left_anti")
-            start = (target.agg(F.max("id")).first()[0] or 0) + 1
-        if n == 0:
-            return 0
+    def _first_records(
+        self, records: DataFrame, key: list[str], source: str, columns: tuple, batch: int, table: str, *more: str
+    ) -> DataFrame:
+        """One valid record of each key that the table doesn't know, with ids after its largest."""
+        pick = Window.partitionBy(*key).orderBy(*[c for c in columns if c not in key])
+        rows = (
+            records.filter(F.col("reason").isNull() & F.col("_known").isNull())
+            .withColumn("_r", F.row_number().over(pick))
+            .filter("_r = 1")
+            .select("batch", *narrowed(source, columns), *more, "file_name")
+        )
+        start = (self._before("core", table, batch).agg(F.max("id")).first()[0] or 0) + 1
         # about half a million rows per numbering bucket, whatever the batch size
-        buckets = max(64, (n or rows.rdd.getNumPartitions() * 500_000) // 500_000 + 1)
-        out = assign_surrogate_key(rows, key, start=start, buckets=buckets)
-        if lineage:
-            out = out.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
-        else:
-            out = out.drop("file_name")
-        self._append(out, layer, table, ["batch"])
-        return n or 0
-
-    def _append_mart(self, batch: int) -> int:
-        """Mart rows for core payments the mart lacks, with the borrower record
-        in force for this batch (core.clients snapshot) and the loan."""
-        pays = self._read("core", "payments")
-        if pays is None:
-            return 0
-        mart = self._read("mart", "data_mart")
-        pays = pays.filter(F.col("batch") == batch)
-        if mart is not None:
-            pays = pays.join(mart.filter(F.col("batch") == batch).select(*PAYMENT_KEY), PAYMENT_KEY, "left_anti")
-        loans = self._read("core", "loans").select(*LOAN_KEY, "loan_amount", "loan_start_date", "loan_end_date", "paid_amount")
-        clients = self._read("core", "clients").filter(F.col("batch") == batch).drop("batch", "address", "phone")
-        # borrower attributes go onto loans first, so the payments join on the
+        numbers = max(64, records.count() // 500_000 + 1)
+        return self._in_buckets(assign_surrogate_key(rows, key, start=start, buckets=numbers), "core", table).checkpoint(eager=True)
+
+    def _mart_rows(self, new_pays: DataFrame, batch: int) -> DataFrame:
+        """Mart rows of the new payments, with their loan and the borrower record in force for this batch."""
+        loans = self.spark.table(self.name("core", "loans")).drop("batch", "id")
+        clients = self.spark.table(self.name("core", "clients")).filter(F.col("batch") == batch).drop("batch", "address", "phone")
+        # borrower attributes go onto the few loans with new payments first, so payments join on the
         # fine-grained loan key and a borrower with very many payments is no hot key
-        loan_rows = loans.join(clients, "client_id")
-        rows = pays.drop("id").join(loan_rows, LOAN_KEY)
-        rows = rows.select(*MART_COLUMNS, "batch", F.year("payment_date").alias("due_year"))
-        self._append(rows, "mart", "data_mart", ["due_year", "batch"])
-        return self._read("mart", "data_mart").filter(F.col("batch") == batch).count()
+        paid_loans = new_pays.select(*LOAN_KEY).distinct().join(loans, LOAN_KEY).join(clients, "client_id")
+        return new_pays.join(paid_loans, LOAN_KEY).select(*MART_COLUMNS, "batch", F.year("payment_date").alias("due_year"))
 
     def load_all(self, deliveries: Deliveries, on_write: Callable[[str], None] | None = None) -> list[BatchSummary]:
         """Load every pending complete batch in numeric order, resuming after
