@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: calendar dates without zone shifts, adaptive
 # execution with skew splitting for the hot-borrower joins, and no UI server.
+# Recording the call site of every column takes up to half of a plan's making.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -54,7 +54,8 @@ def _land(df: DataFrame, root: str, table: str, epoch: int) -> None:
 def stream_table(spark: SparkSession, source_dir: str, table: str, root: str) -> None:
     """Stream every new file of one delivered table, a single file or a folder
     of part files, into the landing area with an available-now trigger."""
-    stream = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(os.path.join(source_dir, f"{table}.parquet"))
+    # a plain path must be a folder; a pattern may also match a single file
+    stream = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(os.path.join(source_dir, f"{table}.parque[t]"))
 
     def handle(df: DataFrame, epoch: int) -> None:
         _land(df, root, table, epoch)
