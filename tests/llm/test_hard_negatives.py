@@ -8,7 +8,7 @@ import random
 import pytest
 
 from duelens.llm import hard_negatives
-from duelens.llm.hard_negatives import embedding_hard_negatives, mine_hard_negatives, whole_vectors
+from duelens.llm.hard_negatives import mine_hard_negatives, whole_vectors
 from tests.conftest import data_dir
 
 ROWS = "embedding array<float>, vec_id long, label int, rank string"
@@ -92,5 +92,5 @@ def test_no_rows(spark):
 
 def test_embedding_table(spark):
     table = spark.read.parquet(f"{data_dir('odd')}/embeddings.parquet").select("embedding", "vec_id", "label")
-    rows = [(r.embedding, r.vec_id, (r.label + 1) % 10 if r.label is not None and r.vec_id % 7 == 0 else r.label, "") for r in table.collect()]
-    assert sorted(map(tuple, embedding_hard_negatives(spark, data_dir("odd")).collect())) == by_hand(rows, 50)
+    rows = [(*r, "") for r in table.collect()]
+    assert sorted(map(tuple, mine_hard_negatives(whole_vectors(table)).collect())) == by_hand(rows, 50)
