@@ -310,8 +310,9 @@ def scan_texts(scanner: LicenseScanner, texts: pa.Array) -> dict[str, list]:
         out["n_base"].append(len(places))
         out["first_word"].append(min((i for i, _, _ in places), default=None))
         out["last_word"].append(max((i for i, _, _ in places), default=None))
-        out["base_labels"].append(",".join(sorted({label for *_, label in places})))
-        out["labels"].append(",".join(sorted({span.label for span in spans})))
+        base = {label for *_, label in places}
+        out["base_labels"].append(",".join(sorted(base)))
+        out["labels"].append(",".join(sorted(base | {span.label for span in spans})))
         out["score"].append(1.0 if places else best)
         out["spans"].append([(span.label, span.runs[0][0], span.runs[-1][1] - 1, span.share) for span in spans])
     return out
@@ -332,7 +333,8 @@ def license_report(
     """One row per row of `docs`: words, places of the phrases, labels, and how fully a notice is covered.
 
     `spans` lists the notices and phrases behind `labels` in order of place, with
-    the first and last word of each and the share of its words that the text has.
+    the first and last word of each and the share of its words that the text has;
+    a phrase inside a longer notice has a label but no span of its own.
     A null or empty text has no words, empty labels and score 0.  Repeated rows
     are scanned each on its own.  Other columns are ignored, whatever their names.
     """

@@ -72,7 +72,6 @@ class PieceEncoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.lengths = _byte_lengths(self.tokenizer)
         self.known = pa.array([], pa.large_binary())
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)

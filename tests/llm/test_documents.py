@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -222,7 +223,7 @@ def test_licenses_of_one_family_are_told_apart():
         commons.format("Attribution-NoDerivatives"): "cc-by-nd",
         commons.format("Attribution-NonCommercial"): "cc-by-nc",
         commons.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa",
-        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa",
         "Licensed under CC BY-SA 4.0, code under the MIT License": "cc-by-sa,mit",
     }
     scanner = licenses.LicenseScanner(licenses.NOTICES, licenses.PHRASES)
@@ -239,7 +240,6 @@ def test_license_spans_say_where_notices_stand(spark):
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, scratch):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     path, start, expected = f"{scratch}/tokens", 0, []
     token_files.write_token_files(docs, path, token_files.tokenizer_path())
     for i, text in sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode())):
@@ -252,6 +252,29 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, scratch):
     assert [r.doc_id for r in found if r.doc_id is not None] == sorted(i for i, _ in ROWS if i is not None)
 
 
+def test_special_tokens_in_a_text():
+    text = "a <|endoftext|> b<|endoftext|>c <| d"
+    encoder = token_files.PieceEncoder(open(token_files.tokenizer_path(), encoding="utf-8").read())
+    found, _ = encoder.encode(pa.array([text]))
+    assert found.tolist() == Tokenizer.from_file(token_files.tokenizer_path()).encode(text, add_special_tokens=False).ids
+
+
+def test_base_labels_against_a_search_for_each_phrase(spark):
+    """Texts dealt from the words of the phrases and of longer notices around them."""
+    draw = random.Random(9)
+    parts = ["under the mit license", "Apache License", "version 2", "licensed under", "CC BY-NC", "SA 4.0", "CC, by; nc", "é", "the", "mit"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(400)]
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    rows = licenses.license_report(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    for row in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id]))
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        base = sorted({label for _, label in places})
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(base))
+        assert (row.first_word, row.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert set(base) <= set(row.labels.split(","))
+
+
 def test_mix_meets_targets_under_the_cap(docs):
     rows = mixing.mix_report(docs).collect()
     assert len(rows) == len(ROWS)
