@@ -379,12 +379,24 @@ def loaded_warehouse(spark: SparkSession, data_dir: str):
     return _LOADED[key]
 
 
+def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a new warehouse's tables, load every batch, create them again, and list each with its rows after both."""
+    wh = _warehouse(spark)
+    created = wh.row_counts().withColumnRenamed("row_count", "rows_created").collect()
+    wh.load_all(read_deliveries(spark, data_dir, every_file=True))
+    again = type(wh)(spark, wh.root, wh.databases)
+    again.init_warehouse()
+    kept = {(r["layer"], r["table_name"]): r["row_count"] for r in again.row_counts().collect()}
+    rows = [(r["layer"], r["table_name"], again.definition(r["layer"], r["table_name"]), r["rows_created"], kept[r["layer"], r["table_name"]]) for r in created]
+    return spark.createDataFrame(rows, "layer string, table_name string, definition string, rows_created bigint, rows_kept bigint")
+
+
 def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batches one at a time (1, 2, ... the last complete one) and report
     records read, rejected and rows added per batch and entity."""
     from duelens.warehouse import discover_batches, summary_frame
 
-    d = read_deliveries(spark, data_dir)
+    d = read_deliveries(spark, data_dir, every_file=True)
     wh = _warehouse(spark)
     rows = []
     for r in discover_batches(d).collect():
@@ -424,7 +436,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run it again, and report the row count of each warehouse table."""
     from duelens.warehouse import discover_batches
 
-    d = read_deliveries(spark, data_dir)
+    d = read_deliveries(spark, data_dir, every_file=True)
     batches = [r["batch"] for r in discover_batches(d).collect() if r["complete"]]
     stop_batch = batches[len(batches) // 2] if batches else None
     wh = _warehouse(spark)

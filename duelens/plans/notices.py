@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelens.functions.columns import days_between, share_pct
@@ -11,6 +11,12 @@ LOAN = ["client_id", "loan_name"]
 PAYMENT = ["client_id", "loan_name", "payment_number"]
 
 
+def late_and_short() -> list[Column]:
+    """Days that a payment was late and roubles that it was short, 0 if it wasn't."""
+    late, short = days_between("payment_fact_date", "payment_date"), F.col("paid_amount") - F.col("paid_fact_amount")
+    return [F.greatest(late, F.lit(0)).cast("int").alias("days_late"), F.greatest(short, F.lit(0)).cast("int").alias("shortfall")]
+
+
 def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Flagged payments with no delivered notice yet, with attempts so far.
 
@@ -21,8 +27,7 @@ def notification_candidates(payments: DataFrame, notices: DataFrame, borrowers:
     """
     flagged = payments.filter("status").select(
         *PAYMENT,
-        F.greatest(days_between("payment_fact_date", "payment_date"), F.lit(0)).cast("int").alias("days_late"),
-        F.greatest(F.col("paid_amount") - F.col("paid_fact_amount"), F.lit(0)).cast("int").alias("shortfall"),
+        *late_and_short(),
     )
     per_payment = notices.groupBy(*PAYMENT).agg(
         F.count_distinct("notice_id").alias("attempts"),

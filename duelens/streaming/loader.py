@@ -12,15 +12,22 @@ after its due month is still loaded into that month.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from duelens.functions.columns import flag_overdue
+from duelens.operators.acceptance import LOAN_KEY, PAYMENT_KEY, accept_borrowers, accept_credits, current_borrowers, with_batch
+from duelens.operators.validation import record_reason
+from duelens.plans.notices import late_and_short
 from duelens.schemas import RAW_SCHEMAS
 from duelens.session import path_has_data
-from duelens.sources.tables import Deliveries
-from duelens.warehouse import Warehouse
+from duelens.sources.tables import Deliveries, read_table
+from duelens.warehouse import BatchSummary, Warehouse
 
+NOTICE_STATE = "struct<notice_id: bigint, sent_ts: timestamp_ntz, delivered: boolean>"
 ENTITY_TABLES = ("borrowers", "credits", "repayments")
 
 
@@ -51,18 +58,21 @@ def _land(df: DataFrame, root: str, table: str, epoch: int) -> None:
     )
 
 
-def stream_table(spark: SparkSession, source_dir: str, table: str, root: str) -> None:
+def stream_table(spark: SparkSession, source_dir: str, table: str, root: str, schema: StructType | None = None) -> None:
     """Stream every new file of one delivered table, a single file or a folder
     of part files, into the landing area with an available-now trigger."""
     # a plain path must be a folder; a pattern may also match a single file
-    stream = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(os.path.join(source_dir, f"{table}.parque[t]"))
+    path = os.path.join(source_dir, f"{table}.parque[t]")
+    stream = spark.readStream.schema(schema or RAW_SCHEMAS[table]).parquet(path)
+    _run_to_end(stream, lambda df, epoch: _land(df, root, table, epoch), os.path.join(root, "checkpoints", table), "append")
 
-    def handle(df: DataFrame, epoch: int) -> None:
-        _land(df, root, table, epoch)
 
+def _run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> None:
+    """Hand everything that has arrived to `handle`, then stop."""
     query = (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(root, "checkpoints", table))
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -88,28 +98,83 @@ def stream_overdue_report(spark: SparkSession, source_dir: str, root: str) -> Da
     return stream_load_batches(spark, source_dir, root).publish_report()
 
 
-def stream_notification_candidates(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Maintain the open reminder list while payments and notices stream in.
+MANIFEST_SCHEMA = StructType([StructField("file_name", StringType()), StructField("records", LongType())])
 
-    Borrowers and loans are read as they are; payments and notices land from
-    their streams, and then the candidate table is rewritten from everything
-    landed so far.  A delivered notice may arrive
-    before or after its payment."""
-    from duelens.operators.acceptance import load_portfolio
-    from duelens.plans.notices import notification_candidates
-    from duelens.sources.tables import read_table
 
-    borrowers = read_table(spark, source_dir, "borrowers")
-    credits = read_table(spark, source_dir, "credits")
-    out_path = os.path.join(root, "notification_candidates")
+def load_partial_deliveries(spark: SparkSession, inbox: str, root: str) -> list[BatchSummary]:
+    """Take in what has arrived in `inbox` since the last run, and load every batch that is whole and next in order.
+
+    The record tables there have a column `piece`, the name of the piece of the
+    batch file that a record came in.  `manifests` says how many records each
+    batch file has; it is whole once its pieces hold as many.  Pieces wait in
+    the landing area however many runs it takes.  A piece arrives in one run;
+    when it comes again in a later one, it is ignored.
+    """
+    pieces = {table: StructType([*RAW_SCHEMAS[table].fields, StructField("piece", StringType())]) for table in ENTITY_TABLES}
+    for table, schema in {"manifests": MANIFEST_SCHEMA, **pieces}.items():
+        stream_table(spark, inbox, table, root, schema)
+    expected = _landed_rows(spark, root, "manifests", MANIFEST_SCHEMA).groupBy("file_name").agg(F.max("records").alias("records"))
+
+    def whole_files(table: str) -> DataFrame:
+        rows = _landed_rows(spark, root, table, pieces[table])
+        # a few rows for each batch file
+        first = rows.groupBy("file_name", "piece").agg(F.min("epoch").alias("epoch"))
+        counts = rows.groupBy("file_name", "piece", "epoch").agg(F.count(F.lit(1)).alias("n")).join(first, ["file_name", "piece", "epoch"])
+        whole = counts.groupBy("file_name").agg(F.sum("n").alias("n")).join(expected, "file_name").where("n = records")
+        kept = first.join(whole.select("file_name"), "file_name").select("file_name", "piece", "epoch")
+        return rows.join(kept, ["file_name", "piece", "epoch"], "left_semi").select(*RAW_SCHEMAS[table].names)
+
+    return Warehouse(spark, os.path.join(root, "warehouse")).load_all(Deliveries(*map(whole_files, ENTITY_TABLES)))
+
+
+def _landed_rows(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """Everything landed for a table, with the `epoch` of its stream in which it came."""
+    schema = StructType([*schema.fields, StructField("epoch", LongType())])
+    path = _landing_path(root, table)
+    return spark.read.schema(schema).parquet(path) if path_has_data(spark, path) else spark.createDataFrame([], schema)
 
-    for table in ("repayments", "notices"):
-        stream_table(spark, source_dir, table, root)
-    p = load_portfolio(Deliveries(borrowers, credits, landed(spark, root, "repayments")))
-    found = notification_candidates(p.payments.kept, landed_notices(spark, root), p.core_borrowers(), p.loans.kept)
-    found.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
 
+def stream_notification_candidates(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Maintain the open reminder list while payments and notices stream in.
 
-def landed_notices(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "notices")
+    Borrowers and loans are read as they are.  Payments and notices are one
+    stream, summed up per payment: its first accepted record, the notices about
+    it, and whether one was delivered.  A run updates only payments that it
+    brings news of, and writes down their new state; a delivered notice may
+    arrive before or after its payment.
+    """
+    borrowers = accept_borrowers(read_table(spark, source_dir, "borrowers"))
+    loans = accept_credits(read_table(spark, source_dir, "credits"), borrowers.pairs).kept.checkpoint()
+    records, notices = (
+        spark.readStream.schema(RAW_SCHEMAS[table]).parquet(os.path.join(source_dir, f"{table}.parque[t]")) for table in ("repayments", "notices")
+    )
+    terms = loans.select(*LOAN_KEY, F.col("batch").alias("loan_since"), "paid_amount")
+    values = ("payment_date", "payment_fact_date", "paid_fact_amount", "paid_amount")
+    accepted = (
+        with_batch(records)
+        .join(terms, LOAN_KEY)
+        .where(record_reason("repayments").isNull() & (F.col("batch") >= F.col("loan_since")))
+        .select(*PAYMENT_KEY, F.struct("batch", *values).alias("payment"))
+    )
+    notice = F.struct("notice_id", "sent_ts", (F.col("outcome") == "delivered").alias("delivered")).alias("notice")
+    news = accepted.withColumn("notice", F.lit(None).cast(NOTICE_STATE)).unionByName(
+        notices.select(*PAYMENT_KEY, F.lit(None).cast(accepted.schema["payment"].dataType).alias("payment"), notice)
+    )
+    state = news.groupBy(*PAYMENT_KEY).agg(
+        F.min("payment").alias("payment"),
+        F.collect_set("notice.notice_id").alias("notices"),
+        F.max("notice.sent_ts").alias("last_attempt"),
+        F.max("notice.delivered").alias("delivered"),
+    )
+    _run_to_end(state, lambda df, epoch: _land(df, root, "payment_states", epoch), os.path.join(root, "checkpoints", "payment_states"), "update")
+
+    landed_states = _landed_rows(spark, root, "payment_states", state.schema)
+    newest = landed_states.groupBy(*PAYMENT_KEY).agg(F.max_by(F.struct("payment", "notices", "last_attempt", "delivered"), "epoch").alias("s"))
+    open_ = newest.select(*PAYMENT_KEY, "s.payment.*", "s.notices", "s.last_attempt", "s.delivered").where(
+        flag_overdue() & ~F.coalesce("delivered", F.lit(False))
+    )
+    people = loans.select(*LOAN_KEY).join(current_borrowers(borrowers.history).select("client_id", "fio", "phone"), "client_id")
+    return open_.join(people, LOAN_KEY, "left").select(
+        "client_id", "loan_name", F.col("payment_number").cast("smallint").alias("payment_number"), "fio", "phone",
+        *late_and_short(), F.size("notices").cast("long").alias("attempts"), "last_attempt",
+    )

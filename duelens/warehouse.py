@@ -160,17 +160,22 @@ class Warehouse:
         self.spark = spark
         self.root = root
         checkpoint_root(spark)
-        if databases is None:
-            taken = self._location("staging.clients")
-            own = taken is None or taken == qualified(spark, self.path("staging", "clients"))
-            code = "" if own else "_" + hashlib.md5(qualified(spark, root).encode()).hexdigest()[:8]
-            databases = {layer: layer + code for layer in ("staging", "core", "mart")}
-        self.databases = databases
+        self._databases = databases
         self._open = False
         self._bucket_count: int | None = None
 
     # ------------------------------------------------------------------ storage
 
+    @property
+    def databases(self) -> dict[str, str]:
+        """The layers' database names, settled when they are first needed."""
+        if self._databases is None:
+            taken = self._location("staging.clients")
+            own = taken is None or taken == qualified(self.spark, self.path("staging", "clients"))
+            code = "" if own else "_" + hashlib.md5(qualified(self.spark, self.root).encode()).hexdigest()[:8]
+            self._databases = {layer: layer + code for layer in ("staging", "core", "mart")}
+        return self._databases
+
     def path(self, layer: str, table: str | None = None) -> str:
         return os.path.join(self.root, layer, table) if table else os.path.join(self.root, layer)
 
@@ -458,6 +463,12 @@ class Warehouse:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return df.select("batch", "entity", "records_read", "records_rejected", "rows_added")
 
+    def definition(self, layer: str, table: str) -> str:
+        """The table's columns as `name type`, without those that only place a row in a partition."""
+        self.init_warehouse()
+        columns = self.spark.catalog.listColumns(self.name(layer, table))
+        return ", ".join(f"{c.name} {c.dataType}" for c in columns if not c.isPartition)
+
     def row_counts(self) -> DataFrame:
         rows = []
         for layer, table in TABLES:

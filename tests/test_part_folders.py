@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duelens.plans.dashboard import kpi_loan_count
 from duelens.schemas import MART_COLUMNS, REPAYMENTS_RAW
-from duelens.sources.json_records import read_record_files, write_json_records
+from duelens.sources.json_records import read_record_files, write_json_arrays, write_json_records
 from duelens.sources.tables import read_deliveries, read_part_folders
 from duelens.warehouse import TABLES, Warehouse
 from tests.conftest import data_dir
@@ -43,11 +43,11 @@ def test_lines_and_arrays_read_alike(spark, scratch):
         assert sorted(map(tuple, found.withColumns(dates).collect())) == expected
 
 
-@pytest.mark.parametrize("change", [{"paid_fact_amount": "much"}, {"paid_fact_amount": ...}])
+@pytest.mark.parametrize("change", [{"paid_fact_amount": "much"}, {"paid_fact_amount": ...}, {"loan_name": 123}, {"payment_date": 5}])
 def test_misfit_records_are_errors(spark, scratch, change):
     bad = {k: v for k, v in (RECORDS[0] | change).items() if v is not ...}
     path = write(scratch, json.dumps(RECORDS[1]) + "\n" + json.dumps(bad))
-    with pytest.raises(Exception, match="lacks paid_fact_amount|MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="lacks paid_fact_amount|no text in loan_name|MALFORMED_RECORD"):
         read_record_files(spark, path, REPAYMENTS_RAW).collect()
 
 
@@ -66,6 +66,10 @@ def test_part_folders_load_like_tables(spark, scratch):
     for entity, df in deliveries.by_entity().items():
         first = df.where(F.col("file_name") == f"part_1/{entity}_1.json").drop("file_name")
         write_json_records(first, f"{scratch}/parts/part_1/{entity}_1.json")
+        write_json_arrays(first, f"{scratch}/arrays/part_1/{entity}_1.json")
+    for table, entity in (("borrowers", "clients"), ("credits", "loans"), ("repayments", "payments")):
+        by_form = [read_part_folders(spark, f"{scratch}/{form}", form == "arrays").by_entity()[entity] for form in ("parts", "arrays")]
+        assert sorted(map(str, by_form[0].collect())) == sorted(map(str, by_form[1].collect())) != [], table
     tables, parts, new = (Warehouse(spark, f"{scratch}/{name}") for name in ("tables", "json", "new"))
     tables.load_batch(deliveries, 1)
     parts.load_all(read_part_folders(spark, f"{scratch}/parts"))

@@ -10,6 +10,7 @@ from duelens.operators.acceptance import load_portfolio
 from duelens.plans.report import overdue_by_month_and_amount
 from duelens.schemas import BORROWER_COLUMNS, REPORT_VIEW
 from duelens.sources.tables import Deliveries, read_deliveries
+from duelens.streaming.loader import load_partial_deliveries
 from duelens.warehouse import LoadRefused, Warehouse
 from tests import golden, model
 from tests.conftest import data_dir
@@ -134,3 +135,40 @@ def test_published_view_follows_the_mart(spark, odd_load):
     assert [tuple(r) for r in view] == [tuple(r) for r in direct]
     pure = overdue_by_month_and_amount(load_portfolio(d).mart()).collect()
     assert [tuple(r) for r in view] == [tuple(r) for r in pure]
+
+
+def test_loads_bring_batches_to_the_tables(spark, odd_load):
+    """Looking a batch's keys up shuffles the batch, never the core table; creating tables again changes nothing."""
+    wh = odd_load[1]
+    before = wh.row_counts().collect()
+    again = Warehouse(spark, wh.root, wh.databases)
+    again.init_warehouse()
+    assert again.row_counts().collect() == before
+    for table, key in (("loans", ["client_id", "loan_name"]), ("payments", ["client_id", "loan_name", "payment_number"])):
+        known = again.table("core", table).select(*key)
+        joined = known.sample(0.5).hint("merge").repartition(3).join(known.hint("merge"), key, "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_deliveries_in_pieces(spark, scratch):
+    """A batch loads in the run in which its last piece comes; pieces that come again count once."""
+    deliveries = golden.deliveries(spark, with_changes=True)
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "load")
+    tables = {"borrowers": deliveries.borrowers, "credits": deliveries.credits, "repayments": deliveries.repayments}
+
+    def arrive(name, rows, piece):
+        rows.withColumn("piece", F.lit(piece)).write.mode("append").parquet(f"{inbox}/{name}.parquet")
+
+    for name, rows in tables.items():
+        rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("records")).write.mode("append").parquet(f"{inbox}/manifests.parquet")
+        arrive(name, rows if name != "repayments" else rows.filter("payment_number = 1"), "first")
+    assert load_partial_deliveries(spark, inbox, root) == []
+    arrive("repayments", deliveries.repayments.filter("payment_number = 1"), "first")
+    arrive("repayments", deliveries.repayments.filter("payment_number > 1 AND file_name LIKE '%1.json'"), "second")
+    assert {s.batch for s in load_partial_deliveries(spark, inbox, root)} == {1}
+    arrive("repayments", deliveries.repayments.filter("payment_number > 1 AND file_name LIKE '%2.json'"), "second of 2")
+    assert {s.batch for s in load_partial_deliveries(spark, inbox, root)} == {2}
+    whole = Warehouse(spark, os.path.join(scratch, "whole"))
+    whole.load_all(deliveries)
+    assert sorted(map(tuple, Warehouse(spark, f"{root}/warehouse").load_summary().collect())) == sorted(map(tuple, whole.load_summary().collect()))
