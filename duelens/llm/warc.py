@@ -33,9 +33,9 @@ RECORD = (
 )
 
 
-def record_id(kind: str, page: Column) -> Column:
-    """A stable identifier of a page's record of one kind."""
-    h = F.md5(F.concat_ws("/", F.lit(kind), page.cast("string")))
+def record_id(kind: str, page: Column, url: Column, digest: Column) -> Column:
+    """A stable identifier of a page's record of one kind; pages without an id, or that share one, differ by url or payload."""
+    h = F.md5(F.concat_ws(" ", F.lit(kind), F.coalesce(page.cast("string"), F.lit("null")), url, digest))
     parts = [F.substring(h, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -47,38 +47,41 @@ def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
     return F.concat(F.concat_ws(CRLF, F.lit(VERSION), *lines, size), F.lit(CRLF * 2), block)
 
 
-def capture_roles(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload another page with a smaller id has, from MIN_REVISIT_BYTES on.
+def capture_roles(plain: DataFrame) -> DataFrame:
+    """(page_id, digest, refers_to, refers_url) of the pages whose payload another page with a smaller id has, from MIN_REVISIT_BYTES on.
 
-    Only digests are shuffled, and each is reduced to its smallest page before it moves.
+    Only digests and urls are shuffled, and each digest is reduced to its smallest page before it moves.
     """
-    html = F.coalesce(pages[html_col], F.lit(""))
-    long_ones = pages.where(F.octet_length(html) >= MIN_REVISIT_BYTES)
-    digests = long_ones.select(pages[id_col].alias("page_id"), F.sha2(html.cast("binary"), 256).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    return digests.join(first, "digest").where(F.col("page_id") > F.col("refers_to")).select("page_id", "refers_to").distinct()
+    digests = plain.where((F.octet_length("html") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "url", "digest")
+    first = digests.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"))
+    later = digests.join(first, "digest").where(F.col("page_id") > F.col("first.page_id"))
+    return later.select("page_id", "digest", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_url")).distinct()
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
     """Write gzip-compressed archives of `pages` under `path`: a request, a response or revisit, and a metadata record each.
 
-    A null url or html counts as empty, and a null id as a page named so.
-    Pages repeated with the same id and payload repeat their records.
+    A null url or html counts as empty.  Pages without an id are responses.
+    Pages repeated with the same id, url and payload repeat their records, and
+    come back as one capture.
     """
     spark = pages.sparkSession
     roles_path = scratch_path(spark, "warc-roles")
-    capture_roles(pages, id_col, html_col).write.parquet(roles_path)
-    # a written table has a known size, so it is copied to executors only if small
-    roles = spark.read.parquet(roles_path)
+    html = F.coalesce(pages[html_col], F.lit(""))
     plain = pages.select(
         pages[id_col].alias("page_id"),
         F.regexp_replace(F.coalesce(pages[url_col], F.lit("")), r"\s", "%20").alias("url"),
-        F.coalesce(pages[html_col], F.lit("")).alias("html"),
-    ).join(roles, "page_id", "left")
+        html.alias("html"),
+        F.sha2(html.cast("binary"), 256).alias("digest"),
+    )
+    capture_roles(plain).write.parquet(roles_path)
+    # a written table has a known size, so it is copied to executors only if small
+    plain = plain.join(spark.read.parquet(roles_path), ["page_id", "digest"], "left")
 
     page, revisit = F.col("page_id"), F.col("refers_to").isNotNull()
     name = F.coalesce(page.cast("string"), F.lit("null"))
-    capture = record_id("capture", page)
+    own = (page, F.col("url"), F.col("digest"))
+    capture = record_id("capture", *own)
     shared = [("WARC-Date", F.lit(CRAWL_TIME)), ("WARC-Target-URI", F.col("url")), ("X-Page-Id", name)]
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
@@ -88,8 +91,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         [
             ("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
             ("WARC-Record-ID", capture), *shared,
-            ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2(F.col("html").cast("binary"), 256))),
-            ("WARC-Refers-To", F.when(revisit, record_id("capture", F.col("refers_to")))),
+            ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+            ("WARC-Refers-To", F.when(revisit, record_id("capture", F.col("refers_to"), F.col("refers_url"), F.col("digest")))),
             ("X-Refers-To-Page", F.col("refers_to").cast("string")),
             ("WARC-Profile", F.when(revisit, F.lit(IDENTICAL_PAYLOAD))),
             ("Content-Type", F.lit("application/http; msgtype=response")),
@@ -97,12 +100,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         http,
     )
     request = _record(
-        [("WARC-Type", F.lit("request")), ("WARC-Record-ID", record_id("request", page)), *shared,
+        [("WARC-Type", F.lit("request")), ("WARC-Record-ID", record_id("request", *own)), *shared,
          ("WARC-Concurrent-To", capture), ("Content-Type", F.lit("application/http; msgtype=request"))],
         F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{CRLF * 2}")),
     )
     metadata = _record(
-        [("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", record_id("metadata", page)), *shared,
+        [("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", record_id("metadata", *own)), *shared,
          ("WARC-Concurrent-To", capture), ("Content-Type", F.lit("application/warc-fields"))],
         F.concat(F.lit("charset: utf-8"), F.lit(CRLF)),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from duelens.llm.token_scan import count_tokens
 from duelens.llm.url_rules import build_trie, judge_urls, longest_rule
@@ -53,6 +54,31 @@ def test_archives_return_what_was_written(spark, scratch):
     assert all(r.request and r.metadata for r in rows.values())
 
 
+def test_captures_of_pages_with_missing_and_repeated_ids(spark, scratch):
+    """Every different page comes back once, and refers to the smallest page with its payload."""
+    draw = random.Random(4)
+    payloads = [None, "", "é" * 49, "é" * 50, "x" * 100, "y" * 99, "z\r\n\r\n" * 30]
+    rows = [(draw.choice([None, *range(12)]), draw.choice([None, "http://a/", "http://b/"]), draw.choice(payloads)) for _ in range(150)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), f"{scratch}/warc")
+    expected = []
+    for page, url, html in {(page, url or "", (html or "").encode()) for page, url, html in rows}:
+        smallest = min(p for p, _, h in rows if p is not None and (h or "").encode() == html)
+        refers_to = smallest if page is not None and len(html) >= 100 and page > smallest else None
+        expected.append((page, url, len(html), hashlib.sha256(html).hexdigest(), "response" if refers_to is None else "revisit", refers_to))
+    captures = assemble_captures(read_records(spark, f"{scratch}/warc", with_block=False))
+    found = captures.select("page_id", "target_uri", "payload_bytes", "payload_digest", "record_type", "refers_to_page").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    links = captures.select("record_id", "record_type", "refers_to").collect()
+    answered = {r.refers_to for r in links} - {None}
+    assert answered and answered <= {r.record_id for r in links if r.record_type == "response"}
+
+
+def test_no_pages(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    write_archives(pages, f"{scratch}/warc")
+    assert assemble_captures(read_records(spark, f"{scratch}/warc")).count() == judge_urls(pages, RULES).count() == 0
+
+
 def test_documents_cross_blocks(spark, scratch):
     lengths = [0, 3, 11, 1, 0, 25, 2]
     body = b"".join(b"\x07\0\0\0" * n + b"\0\0\x01\0" for n in lengths) + b"\x07\0\0\0" * 2
