@@ -47,7 +47,3 @@ def build_mart(payments: DataFrame, loans: DataFrame, borrower_history: DataFram
     )
     loan_borrower = loan_batches.join(in_force, ["client_id", "batch"])
     return payments.join(loan_borrower, ["client_id", "loan_name", "batch"]).select(*MART_COLUMNS, "batch")
-
-
-def mart_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MART_COLUMNS)

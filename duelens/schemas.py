@@ -10,14 +10,6 @@ GENDER_LABELS = ("Мужчина", "Женщина")
 EDUCATION_LABELS = ("Начальное", "Среднее", "Высшее", "Два высших")
 JOB_TYPE_LABELS = ("Работает по найму", "ИП", "Самозанятый", "Безработный")
 FAMILY_STATUS_LABELS = ("В браке", "Не в браке")
-REGION_LABELS = (
-    "Москва",
-    "Санкт-Петербург",
-    "Новосибирск",
-    "Екатеринбург",
-    "Казань",
-    "Нижний Новгород",
-)
 
 # Enumerated borrower columns and their labels.  region is free text.
 DOMAINS = {
@@ -35,7 +27,6 @@ AMOUNT_BUCKETS = (
     (500000, "До 500 000"),
 )
 TOP_BUCKET = "От 500 000"
-BUCKET_LABELS = tuple(label for _, label in AMOUNT_BUCKETS) + (TOP_BUCKET,)
 
 ENTITY_FILES = {"clients": "borrowers", "loans": "credits", "payments": "repayments"}
 

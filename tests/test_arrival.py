@@ -76,3 +76,19 @@ def test_stand_ins_are_never_originals(spark):
     codes = pseudonym_map(taken, "passport", 3, "passport")
     assert codes.count() == 400 == codes.select("stand_in").distinct().count()
     assert codes.join(taken, F.col("stand_in") == F.col("passport")).count() == 0
+
+
+def test_reminders_follow_later_payments_and_notices(spark, scratch):
+    """A second run takes in what came since the first, and ends like one run over everything."""
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    for run in (0, 1):
+        for table in ("borrowers", "credits", "repayments", "notices"):
+            rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))
+            if table in ("repayments", "notices"):
+                rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == run).write.mode("append").parquet(f"{inbox}/{table}.parquet")
+            elif run == 0:
+                rows.write.parquet(f"{inbox}/{table}.parquet")
+        found = stream_notification_candidates(spark, inbox, root)
+        expected = jobs.notification_candidates(spark, inbox)
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
