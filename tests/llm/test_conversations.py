@@ -13,7 +13,6 @@ from duelens.llm import conversations
 from duelens.llm.conversations import ASSISTANT, ENDS, NOTHING, STATES, SYSTEM, USER, cheapest, repair_conversations
 
 COLUMNS = "extra string, conv_id long, turn long, role string, text string"
-BLANKS = " \t\n\x0b\x0c\r"
 
 
 def repair_by_hand(codes: str) -> tuple[int, str, str]:
