@@ -8,8 +8,8 @@ the phrase inside it with the smallest hash; equal windows have equal anchors.
    once and are done.  Runs with the same bytes as an earlier run are repeats.
 2. The runs left that share an anchor but differ around it are put in suffix
    order to a depth of 100 bytes (prefix doubling), ties by position.  The
-   longest previous factor of a suffix reaches 100 bytes just where the previous
-   smaller position in that order has the same 100 bytes.
+   previous and next smaller positions in that order give each suffix its longest
+   previous factor; where that reaches 100 bytes, the window is a later copy.
    A passage in very many texts has an anchor with a run of its own for each of
    them.  Windows of such anchors are dealt by their own bytes instead, each
    reduced to its first place before it moves, so no task gets them all.
@@ -105,28 +105,72 @@ def _order_of(doc_id: np.ndarray, row: np.ndarray) -> np.ndarray:
     return rank
 
 
-def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which of `starts` (ascending) have the same SPAN bytes as an earlier one: their longest previous factor reaches SPAN.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the index of the nearest earlier one that is smaller, or -1.
 
-    Suffixes are ranked by 8 bytes, then by twice as many each step.
+    Searched in a tree of minima over pairs: up until a left neighbour holds a smaller value, then down to the last one.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    rank = np.zeros(len(data), np.uint64)
+    tree = [values]
+    while len(tree[-1]) > 1:
+        level = tree[-1]
+        even = np.append(level, np.iinfo(level.dtype).max) if len(level) % 2 else level
+        tree.append(np.minimum(even[::2], even[1::2]))
+    found = np.full(len(values), -1)
+    node = open_ = np.arange(len(values))
+    turned: list[np.ndarray] = []
+    for level in tree:
+        hit = (node % 2 == 1) & (level[node - 1] < values[open_])
+        found[open_[hit]] = node[hit] - 1
+        turned.append(open_[hit])
+        node, open_ = node[~hit] // 2, open_[~hit]
+    below = np.zeros(0, np.int64)
+    for level, here in zip(tree[-2::-1], turned[:0:-1], strict=True):
+        below = np.concatenate([below, here])
+        right = np.minimum(2 * found[below] + 1, len(level) - 1)
+        found[below] = np.where(level[right] < values[below], right, 2 * found[below])
+    return found
+
+
+def _common_prefix(words: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many of the SPAN bytes from two places on agree before the first that differs; `words` holds 8 bytes from each place."""
+    length = np.zeros(len(one), np.int64)
+    same = np.arange(len(one))
+    for at in range(0, SPAN, 8):
+        differ = words[one[same] + at] ^ words[other[same] + at]
+        # leading zero bytes of the difference
+        length[same] += sum((differ >> np.uint64(8 * k) == 0).astype(np.int64) for k in range(8))
+        same = same[differ == 0]
+    return np.minimum(length, SPAN)
+
+
+def longest_previous_factors(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of `starts` (ascending) the longest match with an earlier one, in bytes, up to SPAN.
+
+    Suffixes are put in order by their first SPAN bytes, ranked by 8 bytes and
+    then by twice as many each step; equal ones stand by place.  In that order
+    the earlier start that agrees longest is the nearest earlier one before or
+    after the suffix.
+    """
+    padded = np.concatenate([data, np.zeros(SPAN + 12, np.uint8)])
+    words = np.zeros(len(data) + SPAN + 4, np.uint64)
     for i in range(8):
-        rank = (rank << np.uint64(8)) | padded[i : i + len(data)]
-    size = 8
+        words = (words << np.uint64(8)) | padded[i : i + len(words)]
+    rank, size = words[: len(data)], 8
     while size < SPAN:
         rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
         step = min(size, SPAN - size)
         after = np.zeros(len(rank), np.uint64)
         after[:-step] = rank[step:]
         rank, size = (rank << np.uint64(32)) | after, size + step
-    own = rank[starts]
-    order = np.argsort(own, kind="stable")
-    previous_equal = np.append(False, own[order[1:]] == own[order[:-1]])[: len(order)]
-    out = np.zeros(len(starts), bool)
-    out[order[previous_equal]] = True
-    return out
+    order = np.argsort(rank[starts], kind="stable")
+    del rank
+    factors = np.zeros(len(starts), np.int64)
+    for places in (order, order[::-1]):
+        nearest = previous_smaller(places)
+        known = nearest >= 0
+        own = places[known]
+        factors[own] = np.maximum(factors[own], _common_prefix(words, starts[own], starts[places[nearest[known]]]))
+    return factors
 
 
 def _merge(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,7 +260,7 @@ def _compare_around(table: pa.Table) -> pa.Table:
     windows = np.diff(offsets) - SPAN + 1
     run = np.repeat(np.arange(len(windows)), windows)
     inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    found = np.flatnonzero(repeated_starts(data, offsets[run] + inside))
+    found = np.flatnonzero(longest_previous_factors(data, offsets[run] + inside) == SPAN)
     begin = table["start"].to_numpy()[run[found]] + inside[found]
     row, start, end = _merge(table["row"].to_numpy()[run[found]], begin, begin + SPAN)
     return pa.table({"row": row, "start": start, "end": end})

@@ -91,6 +91,24 @@ def test_repeated_spans(docs):
     same(repeated_spans.cut_repeats(docs), [expected[row] for row in ROWS])
 
 
+def test_longest_previous_factors():
+    draw = np.random.default_rng(5)
+    for values in (np.arange(0), np.zeros(1, int), np.arange(9), np.arange(70)[::-1], draw.permutation(1000), draw.integers(0, 9, 333)):
+        nearest = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(len(values))]
+        assert repeated_spans.previous_smaller(values).tolist() == nearest
+    # made-up bytes: copies with single changes, zeros and the highest values included
+    piece = draw.choice([0, 1, 97, 255], 160).astype(np.uint8)
+    changed = piece.copy()
+    changed[[40, 150]] ^= 1
+    data = np.concatenate([piece, changed, piece[:130], np.zeros(140, np.uint8)])
+    starts = np.arange(0, len(data) - 99)
+    raw, expected = data.tobytes(), []
+    for i in starts:
+        agree = [next((k for k in range(100) if raw[i + k] != raw[j + k]), 100) for j in range(i)]
+        expected.append(max(agree, default=0))
+    assert repeated_spans.longest_previous_factors(data, starts).tolist() == expected
+
+
 def test_passage_shared_by_very_many_texts(spark, monkeypatch):
     footer = " ".join(prose(7, 60))
     texts = [" ".join(prose(100 + k, 30)) + " " + footer + " " + " ".join(prose(500 + k // 2, 30)) for k in range(300)]
