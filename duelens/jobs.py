@@ -356,11 +356,11 @@ def mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- warehouse loads
 
 
-def _warehouse(spark: SparkSession):
+def _warehouse(spark: SparkSession, **options):
     from duelens.session import scratch_path
     from duelens.warehouse import Warehouse
 
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), **options)
     wh.init_warehouse()
     return wh
 
@@ -425,6 +425,17 @@ def load_part_folders(spark: SparkSession, root: str, arrays: bool = False) -> D
     return wh.table("mart", "data_mart").select(*MART_COLUMNS)
 
 
+def repair_refused_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as delivered and with mended category labels, and
+    compare what each borrower with a mended record brings to the warehouse."""
+    from duelens.operators.repair import repair_effects
+
+    before = loaded_warehouse(spark, data_dir)
+    after = _warehouse(spark, mend_labels=True)
+    after.load_all(read_deliveries(spark, data_dir, every_file=True))
+    return repair_effects(after.repairs(), before.core_tables(), after.core_tables())
+
+
 def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id each accepted payment got when its batch was loaded."""
     wh = loaded_warehouse(spark, data_dir)
@@ -619,6 +630,13 @@ def _units(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_units(p.loans.kept, p.payments.kept, p.core_borrowers()).checkpoint()
 
 
+def debtor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of two or three traits with unusually many overdue payments."""
+    from duelens.plans.profiles import debtor_profiles as run
+
+    return run(mart(spark, data_dir))
+
+
 def overdue_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     from duelens.plans.modeling import overdue_correlations as run
 

@@ -186,11 +186,10 @@ def age_band_label(age: Column, other: str | None = None) -> Column:
     return expr.otherwise(F.lit(other)) if other is not None else expr
 
 
-def overdue_rate_by_trait(mart: DataFrame) -> DataFrame:
-    """Share of flagged payments per value of each borrower trait (frozen
-    mart values), null being its own value."""
+def mart_traits() -> list[tuple[str, Column]]:
+    """Name and value of each borrower and loan trait of a mart row, as they stood when it was loaded."""
     age = F.floor(F.datediff(F.to_date("payment_date"), F.col("birth_date")) / F.lit(365)).cast("int")
-    traits = [
+    return [
         ("gender", F.col("gender")),
         ("education", F.col("education")),
         ("job_type", F.col("job_type")),
@@ -200,7 +199,12 @@ def overdue_rate_by_trait(mart: DataFrame) -> DataFrame:
         ("age_band", age_band_label(age, "other")),
         ("loan_amount_bucket", amount_bucket("loan_amount")),
     ]
-    arr = F.array(*[F.struct(F.lit(n).alias("trait"), v.cast("string").alias("value")) for n, v in traits])
+
+
+def overdue_rate_by_trait(mart: DataFrame) -> DataFrame:
+    """Share of flagged payments per value of each borrower trait (frozen
+    mart values), null being its own value."""
+    arr = F.array(*[F.struct(F.lit(n).alias("trait"), v.cast("string").alias("value")) for n, v in mart_traits()])
     counts = (
         mart.select(F.explode(arr).alias("t"), F.col("status"))
         .groupBy("t.trait", "t.value")

@@ -11,6 +11,7 @@ catalog, and its tables have names there:
     core/payments     first accepted record per instalment, id and overdue `status`
     mart/data_mart    payment grain, partitioned by due year then batch
     quarantine        refused records with their reason, partition `batch`
+    repairs           labels mended before a load, if asked for, partition `batch`
     load_log          file names of completely loaded batches, written last
 
 Staging and core tables are bucketed by the key that loads look rows up by, so
@@ -40,6 +41,7 @@ from duelens.functions.columns import batch_number, flag_overdue
 from duelens.operators.acceptance import LOAN_KEY, PAYMENT_KEY, distinct_records, with_batch
 from duelens.operators.checks import record_key
 from duelens.operators.keys import assign_surrogate_key
+from duelens.operators.repair import REPAIR_SCHEMA, label_repairs, repair_labels
 from duelens.operators.validation import narrowed, record_reason
 from duelens.schemas import (
     BORROWER_COLUMNS,
@@ -154,13 +156,17 @@ class Warehouse:
     The layers' databases are called staging, core and mart.  Where these names
     already belong to a warehouse with another root, a short code of this root
     is added to them; `databases` gives other names.
+
+    With `mend_labels`, borrower records are loaded with the category labels
+    that they clearly mean, and each change is recorded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None, mend_labels: bool = False):
         self.spark = spark
         self.root = root
         checkpoint_root(spark)
         self._databases = databases
+        self._mend_labels = mend_labels
         self._open = False
         self._bucket_count: int | None = None
 
@@ -229,10 +235,13 @@ class Warehouse:
             self._bucket_count = self.spark.read.parquet(path).first()[0]
         return self._bucket_count
 
-    def _read(self, path: str) -> DataFrame | None:
-        """One of the files beside the tables; None before it is first written."""
+    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
+        """One of the files beside the tables; None before it is first written.  Files that may hold no row need a schema."""
         p = self.path(path)
-        return self.spark.read.option("basePath", p).parquet(p) if path_has_data(self.spark, p) else None
+        if not path_has_data(self.spark, p):
+            return None
+        reader = self.spark.read.option("basePath", p)
+        return (reader.schema(schema) if schema else reader).parquet(p)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Current contents of a warehouse table (snapshots: the latest batch); no rows before the first load."""
@@ -312,6 +321,11 @@ class Warehouse:
         load_ts = F.lit(_now()).cast("timestamp_ntz")
         notify = on_write or (lambda _name: None)
 
+        if self._mend_labels:
+            self._write_files(label_repairs(parts["clients"]), "repairs")
+            notify("repairs")
+            parts["clients"] = repair_labels(parts["clients"])
+
         # ---------------------------------------------------------- plan clients
         core_prev, stage_prev = (self._before(layer, "clients", batch).drop("batch") for layer in ("core", "staging"))
         recs = distinct_records(parts["clients"], BORROWER_COLUMNS).withColumn("rule", record_reason("borrowers"))
@@ -453,9 +467,19 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """Every refused record written by the loads, with its reason."""
-        df = self._read("quarantine")
+        df = self._read("quarantine", QUARANTINE_SCHEMA)
         return self.spark.createDataFrame([], QUARANTINE_SCHEMA) if df is None else df
 
+    def repairs(self) -> DataFrame:
+        """Every label mended by the loads: file, borrower, column, old and new value."""
+        df = self._read("repairs", REPAIR_SCHEMA)
+        return self.spark.createDataFrame([], REPAIR_SCHEMA) if df is None else df
+
+    def core_tables(self) -> dict[str, DataFrame]:
+        """The core tables with the snapshots that every batch left of the borrowers."""
+        self.init_warehouse()
+        return {table: self.spark.table(self.name(layer, table)) for layer, table in TABLES if layer == "core"}
+
     def load_summary(self) -> DataFrame:
         """Per batch and entity: records read, refused and rows added, as recorded by each load."""
         df = self._read("load_summary")
