@@ -162,6 +162,13 @@ def test_near_duplicate_classes(docs):
     same(found, [(ROWS[k][0], len(sets[k]), first[group[k]]) for k in range(len(ROWS))])
 
 
+def test_one_document_of_each_class_stays(docs):
+    kept = shingle_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    # gone: other spacing (5), copies (7, the second 6), single changes (8, 11 and the one without an id)
+    same(kept.select("doc_id", "text"), [row for row in ROWS[:16] if row[0] not in (5, 7, 8, 11)] + [(None, None)])
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, " ".join(prose(1, 120)[20:45]).upper().replace("É", "é")), (2, "one two"), (2, "one two"), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -180,6 +187,9 @@ def test_benchmark_passages(spark, docs):
         return len(words), len(hit), len(found), digest, bool(hit)
 
     same(decontamination.contamination_report(docs, benchmark).drop("n_near"), [(i, *find(t)) for i, t in ROWS])
+    clean = decontamination.drop_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns
+    same(clean.select("doc_id", "text"), [(i, t) for i, t in ROWS if not find(t)[-1]])
 
 
 def test_benchmark_passages_with_changed_words(spark):
