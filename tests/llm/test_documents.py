@@ -321,3 +321,18 @@ def test_empty_tables(docs):
     for report in (repetition.repetition_report, repeated_spans.cut_repeats, shingle_join.near_duplicate_classes,
                    mixing.mix_report, licenses.license_report):
         assert report(none).count() == 0
+
+
+def test_only_texts_that_may_be_similar_are_moved(spark):
+    """Texts of random numbers, made up for the test, of which two are nearly equal."""
+    draw = random.Random(3)
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(120)) for _ in range(300)]
+    texts.append(texts[7] + " end")
+    rows = spark.createDataFrame(enumerate(texts), "row long, text string")
+    digests = {shingle_join.set_digest(x): i for i, x in enumerate(shingle_join.shingle_sets(pa.array(texts)))}
+    met = shingle_join._meeting_sets(rows, np.zeros(0, np.int64), 4).collect()
+    assert {digests[r.digest] for r in met} == {7, 300}
+    marks = shingle_join.row_marks(rows.where("row IN (7, 300)"))
+    assert [r.row for r in rows.where(shingle_join.is_marked(spark, marks, rows["row"])).orderBy("row").collect()] == [7, 300]
+    far = spark.createDataFrame([(-1,), (-(2**63),), (2**63 - 1,)], "row long")
+    assert far.where(shingle_join.is_marked(spark, shingle_join.row_marks(far), far["row"])).count() == 3
