@@ -43,6 +43,16 @@ def test_lines_and_arrays_read_alike(spark, scratch):
         assert sorted(map(tuple, found.withColumns(dates).collect())) == expected
 
 
+def test_arrays_hold_a_bounded_number_of_records(spark, scratch):
+    rows = spark.range(0, 25, 1, 1).select(F.col("id").alias("client_id"))
+    spread = rows.where("client_id > 3").repartition(3, F.lit(1))  # two of the partitions are empty
+    write_json_arrays(spread, f"{scratch}/part_1/payments_1.json", records_per_file=10)
+    arrays = [json.loads(r.value) for r in spark.read.text(f"{scratch}/part_1/payments_1.json", wholetext=True).collect() if r.value.strip()]
+    assert sorted(map(len, arrays)) == [1, 10, 10]
+    found = read_record_files(spark, f"{scratch}/part_*/payments_*.json", rows.schema, arrays=True)
+    assert sorted(r.client_id for r in found.collect()) == list(range(4, 25))
+
+
 @pytest.mark.parametrize("change", [{"paid_fact_amount": "much"}, {"paid_fact_amount": ...}, {"loan_name": 123}, {"payment_date": 5}])
 def test_misfit_records_are_errors(spark, scratch, change):
     bad = {k: v for k, v in (RECORDS[0] | change).items() if v is not ...}
