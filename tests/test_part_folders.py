@@ -86,6 +86,15 @@ def test_part_folders_load_like_tables(spark, scratch):
     mart = tables.table("mart", "data_mart")
     rows = [sorted(map(str, wh.table("mart", "data_mart").select(*MART_COLUMNS).collect())) for wh in (tables, parts)]
     assert rows[0] == rows[1] != []
+    # of another delivery, only records with new keys are left to judge; a null is never a known key
+    again = deliveries.repayments.where("file_name = 'part_1/payments_1.json'")
+    known = tables.table("core", "payments").count()
+    left = tables._unknown(again.unionByName(again.limit(1).withColumn("payment_number", F.lit(None).cast("long"))), "payments", 2)
+    keys = ["client_id", "loan_name", "payment_number"]
+    assert left.where("payment_number IS NULL").count() == 1
+    assert known > 0
+    assert left.join(tables.table("core", "payments"), keys, "left_semi").count() == 0
+    assert left.where("payment_number IS NOT NULL").select(keys).distinct().count() == again.select(keys).na.drop().distinct().count() - known
     for place in TABLES:
         assert new.table(*place).count() == 0
         assert set(new.table(*place).dtypes) == set(tables.table(*place).dtypes)
