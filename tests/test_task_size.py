@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from duelens import warehouse
 from duelens.operators import acceptance
 from duelens.plans.report import overdue_by_month_and_amount
 from duelens.sources.tables import Deliveries
@@ -21,3 +22,30 @@ def test_more_payments_take_more_tasks(spark, monkeypatch):
     assert dealt.payments.kept.rdd.getNumPartitions() == tasks
     assert sorted(dealt.facts().collect()) == sorted(plain.facts().collect())
     assert overdue_by_month_and_amount(dealt.facts()).collect() == overdue_by_month_and_amount(plain.facts()).collect()
+
+
+def test_more_payments_take_more_buckets(spark, scratch, monkeypatch):
+    """Tables made for a long delivery get a bucket for every so many of its payments, and load the same rows.
+
+    In each load only the batch is shuffled to find its new payments, not the table."""
+    given = golden.deliveries(spark, with_changes=True)
+    loaded, plans = [], []
+
+    def planned(records, *args):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        return acceptance.distinct_records(records, *args)
+
+    monkeypatch.setattr(warehouse, "distinct_records", planned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the tables here are small enough to be broadcast
+    for name, room in (("few", 1_000_000), ("many", 1)):
+        monkeypatch.setattr(warehouse, "ROWS_PER_BUCKET", room)
+        wh = warehouse.Warehouse(spark, f"{scratch}/{name}")
+        summary = wh.load_all(given)
+        payments = wh.table("core", "payments").select("client_id", "loan_name", "payment_number", "paid_fact_amount", "status", "batch")
+        loaded.append((summary, sorted(payments.collect()), spark.read.parquet(f"{wh.root}/table_buckets").first()[0]))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert loaded[0][:2] == loaded[1][:2]
+    most = given.repayments.groupBy("file_name").count().agg(F.max("count")).first()[0]
+    assert [buckets for *_, buckets in loaded] == [8, max(8, most)] and most > 8
+    lookups = [plan for plan in plans if ".payments[" in plan]
+    assert lookups and all(plan.count("Exchange hashpartitioning") == 1 for plan in lookups), lookups
