@@ -49,3 +49,25 @@ def test_more_payments_take_more_buckets(spark, scratch, monkeypatch):
     assert [buckets for *_, buckets in loaded] == [8, max(8, most)] and most > 8
     lookups = [plan for plan in plans if ".payments[" in plan]
     assert lookups and all(plan.count("Exchange hashpartitioning") == 1 for plan in lookups), lookups
+
+
+def test_payments_are_dealt_once(spark, scratch, monkeypatch):
+    """A long batch is dealt by loan once; its known payments and its loans are found there, and its rows get ids there."""
+    plans, judge = [], warehouse.Warehouse._judged
+
+    def planned(self, records, table, *args, **options):
+        if table == "payments":
+            plans.append(records._jdf.queryExecution().executedPlan().toString())
+        return judge(self, records, table, *args, **options)
+
+    monkeypatch.setattr(warehouse.Warehouse, "_judged", planned)
+    monkeypatch.setattr(warehouse, "ROWS_PER_BUCKET", 1)
+    given = golden.deliveries(spark, with_changes=True)
+    wh = warehouse.Warehouse(spark, f"{scratch}/dealt")
+    wh.load_all(given)
+    # one exchange brings the payments, the other one the loans
+    assert plans and all(plan.count("Exchange ") == 2 and plan.count("SortMergeJoin") == 0 for plan in plans), plans
+    ids = [row["id"] for row in wh.table("core", "payments").orderBy("batch", "id").collect()]
+    assert ids == list(range(1, len(ids) + 1)) != []
+    staged = wh.table("staging", "payments").select("id", "client_id", "loan_name", "payment_number")
+    assert sorted(staged.collect()) == sorted(wh.table("core", "payments").select(staged.columns).collect())
