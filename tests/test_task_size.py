@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from duelens import warehouse
 from duelens.operators import acceptance
 from duelens.plans.report import overdue_by_month_and_amount
+from duelens.session import setting
 from duelens.sources.tables import Deliveries
 from tests import golden
 
@@ -24,6 +25,18 @@ def test_more_payments_take_more_tasks(spark, monkeypatch):
     assert overdue_by_month_and_amount(dealt.facts()).collect() == overdue_by_month_and_amount(plain.facts()).collect()
 
 
+def test_tasks_stay_small_with_many_shuffle_partitions(spark, monkeypatch):
+    """More shuffle partitions than tasks are asked for aren't merged into a few large tasks."""
+    given = golden.deliveries(spark, with_changes=True)
+    plain = sorted(acceptance.load_portfolio(given).facts().collect())
+    monkeypatch.setattr(acceptance, "ROWS_PER_TASK", 2)
+    with setting(spark, "spark.sql.shuffle.partitions", "60"):
+        assert 4 < -(-given.repayments.count() // 2) < 60
+        facts = acceptance.load_portfolio(given).facts()
+        assert facts.rdd.getNumPartitions() == 60
+        assert sorted(facts.collect()) == plain
+
+
 def test_more_payments_take_more_buckets(spark, scratch, monkeypatch):
     """Tables made for a long delivery get a bucket for every so many of its payments, and load the same rows.
 
