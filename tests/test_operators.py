@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from duelens import jobs
 from duelens.operators.ranking import global_rank
-from duelens.operators.split import split_into_batches
+from duelens.operators.split import split_into_batches, write_parts
 from duelens.operators.standins import mask_nulls, pseudonymous_ids, weighted_assign
 from duelens.plans import dashboard
 from duelens.plans.notices import notification_candidates
+from duelens.sources.json_records import read_json_records
 from tests.conftest import data_dir
 
 
@@ -208,3 +209,13 @@ def test_join_form_of_report_equals_single_scan(spark):
     facts = jobs.facts(spark, data_dir("odd" if os.path.isdir(data_dir("odd")) else "sf0.001"))
     joined = report.combine_monthly(report.monthly_active(facts).drop("total_clients"), report.monthly_overdue(facts))
     assert [tuple(r) for r in joined.collect()] == [tuple(r) for r in report.overdue_by_month_and_amount(facts).collect()]
+
+
+def test_written_parts_are_compressed_and_whole(spark, scratch):
+    rows = [(1, "ABC-00001", 1), (1, "ABC-00001", 2), (2, "ABC-00002", 1)]
+    payments = spark.createDataFrame([(*r, first, 2) for r, first in zip(rows, (1, 1, 2), strict=True)], "client_id long, loan_name string, payment_number int, first_part int, part int")
+    write_parts({"payments": payments}, scratch, 2)
+    for part, expected in ((1, rows[:2]), (2, rows)):
+        written = read_json_records(spark, f"{scratch}/part_{part}/payments_{part}.json", "client_id long, loan_name string, payment_number int")
+        assert sorted(map(tuple, written.collect())) == expected
+        assert all(file.endswith(".json.gz") for file in written.inputFiles())
