@@ -134,7 +134,7 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> PieceEncoder:
+def worker_encoder(definition: str) -> PieceEncoder:
     """The encoder of this Python worker, kept from task to task."""
     return PieceEncoder(definition)
 
@@ -159,7 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(definition.value)
+        encoder = worker_encoder(definition.value)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, first = encoder.encode(part.column(1))

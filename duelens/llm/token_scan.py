@@ -25,7 +25,7 @@ def find_ends(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOC
     """(file, block, n_ids, ends) of each block: the places of the end ids in it.  A file may hold up to 2 GB."""
     width = block_ids * np.dtype(id_type).itemsize
     first = F.sequence(F.lit(0), F.greatest(F.ceil(F.octet_length("content") / width) - 1, F.lit(0)).cast("int"))
-    cut = F.transform(first, lambda i: F.substring(F.col("content"), i * width + 1, F.lit(width)))
+    cut = F.substring(F.col("content"), F.col("block") * width + 1, F.lit(width))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +38,8 @@ def find_ends(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOC
             )
 
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = files.select(F.col("path").alias("file"), F.posexplode(cut).alias("block", "bytes"))
+    # blocks are cut one at a time, so a task holds a file once
+    blocks = files.select(F.col("path").alias("file"), "content", F.explode(first).alias("block")).select("file", "block", cut.alias("bytes"))
     return blocks.mapInArrow(scan, "file string, block int, n_ids long, ends array<int>")
 
 
