@@ -172,3 +172,18 @@ def test_deliveries_in_pieces(spark, scratch):
     whole = Warehouse(spark, os.path.join(scratch, "whole"))
     whole.load_all(deliveries)
     assert sorted(map(tuple, Warehouse(spark, f"{root}/warehouse").load_summary().collect())) == sorted(map(tuple, whole.load_summary().collect()))
+
+
+def test_whole_pieces_are_found_once(spark, scratch, monkeypatch):
+    """Which pieces count is worked out once in a run, not again for each batch that it loads."""
+    given = []
+    monkeypatch.setattr(Warehouse, "load_all", lambda _self, deliveries: given.append(deliveries) or [])
+    deliveries = golden.deliveries(spark, with_changes=True)
+    for name in ("borrowers", "credits", "repayments"):
+        rows = getattr(deliveries, name)
+        rows.withColumn("piece", F.lit("only")).write.parquet(f"{scratch}/inbox/{name}.parquet")
+        rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("records")).write.mode("append").parquet(f"{scratch}/inbox/manifests.parquet")
+    load_partial_deliveries(spark, f"{scratch}/inbox", f"{scratch}/load")
+    records = given[0].repayments
+    assert records.count() == deliveries.repayments.count()
+    assert "Aggregate" not in records._jdf.queryExecution().optimizedPlan().toString()
